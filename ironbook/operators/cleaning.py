@@ -56,7 +56,7 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _typed_positions(raw: DataFrame) -> DataFrame:
+def typed_positions(raw: DataFrame) -> DataFrame:
     """Raw columns plus their typed forms (prefixed ``t_``) and the failure reason."""
     typed = raw.withColumns({
         "t_maturity": parse_date("maturity"),
@@ -79,7 +79,7 @@ def clean_positions(raw: DataFrame, *, unit_factors: dict[str, float] | None = N
     convert to tons; every other unit counts as tons. Only a side of exactly
     ``L`` is long.
     """
-    typed = _typed_positions(raw).where(F.col("reason").isNull())
+    typed = typed_positions(raw).where(F.col("reason").isNull())
     out = typed.select(
         F.col("t_maturity").alias("maturity"),
         *[clean_text(c).alias(c) for c in ("contract_type", "business_line", "strategy")],
@@ -99,11 +99,11 @@ def clean_positions(raw: DataFrame, *, unit_factors: dict[str, float] | None = N
 
 def quarantine_positions(raw: DataFrame) -> DataFrame:
     """Rejected position rows, unchanged, with the first reason each one fails."""
-    typed = _typed_positions(raw).where(F.col("reason").isNotNull())
+    typed = typed_positions(raw).where(F.col("reason").isNotNull())
     return typed.select(*RAW_POSITION_COLUMNS, "reason")
 
 
-def _typed_prices(raw: DataFrame) -> DataFrame:
+def typed_prices(raw: DataFrame) -> DataFrame:
     typed = raw.withColumns({
         "t_price_date": parse_date("price_date"),
         "t_maturity": parse_date("maturity"),
@@ -120,7 +120,7 @@ def _typed_prices(raw: DataFrame) -> DataFrame:
 
 def valid_price_rows(raw: DataFrame, *, unit_factors: dict[str, float] | None = None) -> DataFrame:
     """Every usable quote row, typed, before corrections are resolved (repeats kept)."""
-    typed = _typed_prices(raw).where(F.col("reason").isNull())
+    typed = typed_prices(raw).where(F.col("reason").isNull())
     out = typed.select(
         F.col("t_metal").alias("metal"),
         F.col("t_maturity").alias("maturity"),
@@ -156,7 +156,7 @@ def clean_prices(raw: DataFrame, *, unit_factors: dict[str, float] | None = None
 
 def quarantine_prices(raw: DataFrame) -> DataFrame:
     """Quote rows dropped for an unusable date or key, unchanged, with the first reason."""
-    typed = _typed_prices(raw).where(F.col("reason").isNotNull())
+    typed = typed_prices(raw).where(F.col("reason").isNotNull())
     return typed.select(*RAW_PRICE_COLUMNS, "reason")
 
 

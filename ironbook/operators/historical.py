@@ -78,6 +78,27 @@ def value_series(held: DataFrame, prices: DataFrame, lookback_days: int | None =
     return complete.select(*PORTFOLIO, "price_date", "value", "n_positions")
 
 
+def window_dates(prices: DataFrame, lookback_days: int = 365) -> Column:
+    """Sorted distinct quote dates of the window, as one array (at most lookback + 1 dates)."""
+    days = in_window(prices.select("price_date").distinct(), history_anchor(prices), lookback_days)
+    return days.agg(F.array_sort(F.collect_set("price_date"))).scalar()
+
+
+def missing_price_counts(held: DataFrame, prices: DataFrame, lookback_days: int = 365) -> DataFrame:
+    """Per portfolio and window date: its position rows and those without a quote that day."""
+    anchor = history_anchor(prices)
+    days = in_window(instrument_days(prices), anchor, lookback_days)
+    quoted = days.where(F.col("n_quotes") > 0).select(*INSTRUMENT, "price_date")
+    priced = held.join(quoted, list(INSTRUMENT)).groupBy(*PORTFOLIO, "price_date").agg(
+        F.sum("n_positions").alias("n_priced"))
+    grid = portfolios(held).select(*PORTFOLIO, "n_positions",
+                                   F.explode(window_dates(prices, lookback_days)).alias("price_date"))
+    out = join_portfolio(grid, priced, "left", ["price_date"])
+    n_missing = (F.col("n_positions") - F.coalesce(F.col("n_priced"), F.lit(0))).cast("bigint")
+    return out.select(*PORTFOLIO, "price_date", F.col("n_positions").cast("bigint"), n_missing.alias("n_missing"),
+                      (n_missing == 0).alias("complete"))
+
+
 def daily_pnl(series: DataFrame) -> DataFrame:
     """Change in value since the portfolio's previous kept date; the first date has none."""
     w = Window.partitionBy(*PORTFOLIO).orderBy("price_date")

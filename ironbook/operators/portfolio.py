@@ -173,4 +173,4 @@ def approx_level_cardinality(positions: DataFrame, levels: Sequence[str] = POSIT
     wide = positions.agg(*aggs)
     stack = F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), F.col(lv).alias("approx_members"))
                                 for lv in levels]))
-    return wide.select(stack.alias("s")).select("s.level", F.col("s.approx_members").cast("bigint"))
+    return wide.select(stack.alias("s")).select("s.level", F.col("s.approx_members").cast("bigint").alias("approx_members"))

@@ -55,20 +55,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh subfolder of the shared working area for one job's outputs.
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
 
-    ``ironbook.work.dir`` names the area when set; otherwise it sits next to
-    the checkpoints. Each call gets a new subfolder, so reruns never mix.
+
+def output_root(spark: SparkSession) -> str:
+    """Root of the shared folder where jobs keep their output tables.
+
+    ``ironbook.output.dir`` names it when set; otherwise it sits inside the
+    configured checkpoint folder, which a cluster shares among executors.
     """
-    base = spark.conf.get("ironbook.work.dir", None)
+    base = spark.conf.get("ironbook.output.dir", None)
     if not base:
-        base = os.path.join(ensure_checkpoint_dir(spark), "ironbook-work")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
-
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+        base = f"{root.rstrip('/')}/ironbook-output"
+    return _local_path(base)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The stable output folder of one job; reruns replace what it holds."""
+    return f"{output_root(spark).rstrip('/')}/{name}"
