@@ -23,8 +23,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironbook.operators.cleaning import INSTRUMENT
-from ironbook.operators.portfolio import PORTFOLIO, join_portfolio, portfolios
+from ironbook.functions.sqltext import with_views
+from ironbook.operators.cleaning import INSTRUMENT, POSITION_VIEWS, PRICE_VIEWS
+from ironbook.operators.portfolio import (
+    DEFAULT_LEVELS,
+    PORTFOLIO,
+    PORTFOLIO_LIST_VIEW,
+    join_portfolio,
+    portfolio_rows_view,
+    portfolios,
+)
 
 RESULT_COLUMNS = ("method", "level", "member", "confidence", "lookback_days", "horizon_days", "n_obs", "var", "status")
 
@@ -271,3 +279,92 @@ def _anchor_grid(groups: DataFrame, anchors: DataFrame) -> DataFrame:
     """
     dates = anchors.agg(F.array_sort(F.collect_set("anchor_date"))).scalar()
     return groups.select(*PORTFOLIO, F.explode(dates).alias("anchor_date"))
+
+
+# Reference SQL (DuckDB) for the historical path, written directly from the
+# definitions: explode per level, price every row per window date, keep fully
+# priced dates, difference, interpolated quantile.
+
+def historical_views(levels: Sequence[str] = DEFAULT_LEVELS, lookback_days: int = 365) -> list[tuple[str, str]]:
+    n = int(lookback_days)
+    return [
+        *POSITION_VIEWS, *PRICE_VIEWS, portfolio_rows_view(levels), PORTFOLIO_LIST_VIEW,
+        ("held_rows", """
+SELECT pid, metal, maturity_month, exchange, sum(net_volume) AS net, count(*) AS n
+FROM portfolio_rows GROUP BY ALL"""),
+        ("window_days", f"""
+SELECT metal, maturity_month, exchange, price_date, count(*) AS n_rows, count(mt_quote) AS n_quotes,
+       max(mt_quote) AS q
+FROM clean_prices WHERE price_date BETWEEN (SELECT max(price_date) FROM clean_prices) - {n}
+                                       AND (SELECT max(price_date) FROM clean_prices)
+GROUP BY ALL"""),
+        ("doubled", """
+SELECT DISTINCT h.pid FROM held_rows h JOIN window_days d USING (metal, maturity_month, exchange)
+WHERE d.n_rows >= 2"""),
+        ("kept", """
+SELECT v.pid, v.price_date, v.value FROM (
+  SELECT h.pid, d.price_date, sum(h.net * d.q) AS value, sum(h.n) AS n_priced
+  FROM held_rows h JOIN window_days d USING (metal, maturity_month, exchange)
+  WHERE d.n_quotes > 0 GROUP BY ALL) v
+JOIN portfolio_list p USING (pid)
+WHERE v.n_priced = p.n_positions AND v.pid NOT IN (SELECT pid FROM doubled)"""),
+        ("pnl", """
+SELECT pid, price_date, lag(price_date) OVER w AS prev_date, value - lag(value) OVER w AS pnl
+FROM kept WINDOW w AS (PARTITION BY pid ORDER BY price_date)"""),
+    ]
+
+
+def historical_var_sql(levels: Sequence[str] = DEFAULT_LEVELS, confidence: float = 0.99,
+                       lookback_days: int = 365) -> str:
+    q = repr(1.0 - float(confidence))
+    return with_views(*historical_views(levels, lookback_days)) + f"""
+SELECT 'historical' AS method, p.level, p.member, CAST({float(confidence)!r} AS DOUBLE) AS confidence,
+       CAST({int(lookback_days)} AS INTEGER) AS lookback_days, CAST(1 AS INTEGER) AS horizon_days,
+       CASE WHEN d.pid IS NULL THEN coalesce(s.n_obs, 0) END AS n_obs,
+       CASE WHEN d.pid IS NULL AND coalesce(s.n_obs, 0) > 0 THEN s.var END AS var,
+       CASE WHEN d.pid IS NOT NULL THEN 'duplicate_prices' WHEN coalesce(s.n_obs, 0) = 0 THEN 'no_data'
+            ELSE 'ok' END AS status
+FROM portfolio_list p
+LEFT JOIN (SELECT pid, count(*) AS n_obs, -quantile_cont(pnl, CAST({q} AS DOUBLE)) AS var
+           FROM pnl WHERE prev_date IS NOT NULL GROUP BY pid) s ON s.pid = p.pid
+LEFT JOIN doubled d ON d.pid = p.pid"""
+
+
+HISTORICAL_VAR_BY_LEVEL_SQL = historical_var_sql()
+PORTFOLIO_VALUE_SERIES_SQL = with_views(*historical_views()) + """
+SELECT p.level, p.member, k.price_date, k.value, p.n_positions FROM kept k JOIN portfolio_list p USING (pid)"""
+DAILY_PNL_BY_LEVEL_SQL = with_views(*historical_views()) + """
+SELECT p.level, p.member, x.price_date, x.prev_date, x.pnl
+FROM pnl x JOIN portfolio_list p USING (pid) WHERE x.prev_date IS NOT NULL"""
+WORST_PNL_DAYS_SQL = with_views(*historical_views()) + """
+SELECT level, member, CAST(rank AS INTEGER) AS rank, price_date, pnl FROM (
+  SELECT p.level, p.member, x.price_date, x.pnl,
+         row_number() OVER (PARTITION BY x.pid ORDER BY x.pnl, x.price_date) AS rank
+  FROM pnl x JOIN portfolio_list p USING (pid) WHERE x.prev_date IS NOT NULL) r
+WHERE rank <= 5"""
+MISSING_PRICE_COUNTS_SQL = with_views(*historical_views()) + """
+SELECT p.level, p.member, d.price_date, p.n_positions, p.n_positions - coalesce(x.n_priced, 0) AS n_missing,
+       p.n_positions - coalesce(x.n_priced, 0) = 0 AS complete
+FROM portfolio_list p CROSS JOIN (SELECT DISTINCT price_date FROM window_days) d
+LEFT JOIN (SELECT h.pid, w.price_date, sum(h.n) AS n_priced
+           FROM held_rows h JOIN window_days w USING (metal, maturity_month, exchange)
+           WHERE w.n_quotes > 0 GROUP BY ALL) x ON x.pid = p.pid AND x.price_date = d.price_date"""
+_PCT_VIEW = ("pct", """
+SELECT pid, price_date, value, ret FROM (
+  SELECT pid, price_date, value,
+         CASE WHEN p = 0 THEN CASE WHEN value = 0 THEN 0.0 END ELSE (value - p) / abs(p) END AS ret, pd
+  FROM (SELECT pid, price_date, value, lag(value) OVER w AS p, lag(price_date) OVER w AS pd
+        FROM kept WINDOW w AS (PARTITION BY pid ORDER BY price_date)) l) r
+WHERE pd IS NOT NULL AND ret IS NOT NULL""")
+PORTFOLIO_PCT_RETURNS_SQL = with_views(*historical_views(), _PCT_VIEW) + """
+SELECT p.level, p.member, x.price_date, x.ret FROM pct x JOIN portfolio_list p USING (pid)"""
+HISTORICAL_VAR_PCT_SQL = with_views(*historical_views(), _PCT_VIEW) + """
+SELECT p.level, p.member, coalesce(s.n_obs, 0) AS n_obs, s.value,
+       CASE WHEN d.pid IS NULL AND coalesce(s.n_obs, 0) > 0 THEN -s.q * abs(s.value) END AS var,
+       CASE WHEN d.pid IS NOT NULL THEN 'duplicate_prices' WHEN coalesce(s.n_obs, 0) = 0 THEN 'no_data'
+            ELSE 'ok' END AS status
+FROM portfolio_list p
+LEFT JOIN (SELECT pid, count(*) AS n_obs, quantile_cont(ret, CAST(0.010000000000000009 AS DOUBLE)) AS q,
+                  arg_max(value, price_date) AS value FROM pct GROUP BY pid) s ON s.pid = p.pid
+LEFT JOIN doubled d ON d.pid = p.pid"""
+VAR_ANALYSIS_SQL = historical_var_sql(("Total", "business_line"))

@@ -17,14 +17,25 @@ has started are dropped, and returns start on the second remaining date.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ironbook.operators.cleaning import INSTRUMENT
+from ironbook.functions.sqltext import with_views
+from ironbook.operators.cleaning import INSTRUMENT, POSITION_VIEWS, PRICE_VIEWS
 from ironbook.operators.historical import instrument_days
-from ironbook.operators.portfolio import PORTFOLIO, asset_weights, exposure_totals, join_portfolio, portfolios
+from ironbook.operators.portfolio import (
+    DEFAULT_LEVELS,
+    PORTFOLIO,
+    PORTFOLIO_LIST_VIEW,
+    asset_weights,
+    exposure_totals,
+    join_portfolio,
+    portfolio_rows_view,
+    portfolios,
+)
 
 
 def z_score(confidence: float) -> float:
@@ -240,3 +251,93 @@ def price_panel_wide(prices: DataFrame) -> DataFrame:
         F.max("mt_quote").alias("mt_quote"))
     labelled = per_day.withColumn("label", instrument_label(*INSTRUMENT))
     return labelled.groupBy("price_date").pivot("label").agg(F.first("mt_quote"))
+
+
+# Reference SQL (DuckDB) for the parametric path: latest marks, weights, the
+# per-portfolio filled panel, and the sample deviation of the weighted return.
+
+_K = "metal, maturity_month, exchange"
+_ON_K = "{a}.metal = {b}.metal AND {a}.maturity_month = {b}.maturity_month AND {a}.exchange = {b}.exchange"
+
+
+def parametric_views(levels: Sequence[str] = DEFAULT_LEVELS, lookback_days: int = 365) -> list[tuple[str, str]]:
+    n = int(lookback_days)
+    return [
+        *POSITION_VIEWS, *PRICE_VIEWS, portfolio_rows_view(levels), PORTFOLIO_LIST_VIEW,
+        ("latest_quote", f"""
+SELECT {_K}, mt_quote FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_K} ORDER BY price_date DESC, maturity DESC, mt_quote DESC) AS rn
+  FROM clean_prices WHERE mt_quote IS NOT NULL) r WHERE rn = 1"""),
+        ("exposure", f"""
+SELECT e.pid, coalesce(sum(abs(e.net_volume) * l.mt_quote), 0) AS v, coalesce(sum(abs(e.net_volume * l.mt_quote)), 0) AS d,
+       count(l.mt_quote) AS n_priced
+FROM portfolio_rows e LEFT JOIN latest_quote l USING ({_K}) GROUP BY e.pid"""),
+        ("weights", f"""
+SELECT w.pid, w.metal, w.maturity_month, w.exchange, w.net_value,
+       CASE WHEN x.d <> 0 THEN w.net_value / x.d END AS weight
+FROM (SELECT e.pid, e.metal, e.maturity_month, e.exchange, sum(e.net_volume * l.mt_quote) AS net_value
+      FROM portfolio_rows e JOIN latest_quote l USING ({_K}) GROUP BY ALL) w
+JOIN exposure x USING (pid)"""),
+        ("held_days", f"""
+SELECT h.pid, c.metal, c.maturity_month, c.exchange, c.price_date, count(*) AS n_rows,
+       count(c.mt_quote) AS nq, max(c.mt_quote) AS q
+FROM (SELECT DISTINCT pid, {_K} FROM portfolio_rows) h JOIN clean_prices c USING ({_K})
+GROUP BY ALL"""),
+        ("anchors", """
+SELECT pid, max(price_date) FILTER (WHERE nq > 0) AS anchor_date FROM held_days GROUP BY pid"""),
+        ("window_history", f"""
+SELECT h.*, a.anchor_date FROM held_days h JOIN anchors a USING (pid)
+WHERE h.price_date BETWEEN a.anchor_date - {n} AND a.anchor_date"""),
+        ("doubled_p", "SELECT DISTINCT pid FROM window_history WHERE n_rows >= 2"),
+        ("used", f"""
+SELECT pid, {_K}, min(price_date) AS first_date FROM window_history WHERE nq > 0 GROUP BY ALL"""),
+        ("panel", f"""
+SELECT g.*, lag(price) OVER (PARTITION BY pid, {_K} ORDER BY price_date) AS prev FROM (
+  SELECT f.* FROM (
+    SELECT u.pid, u.metal, u.maturity_month, u.exchange, c.price_date,
+           last_value(h.q IGNORE NULLS) OVER (PARTITION BY u.pid, u.metal, u.maturity_month, u.exchange
+               ORDER BY c.price_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+    FROM used u
+    JOIN (SELECT DISTINCT pid, price_date FROM window_history WHERE nq > 0) c ON c.pid = u.pid
+    LEFT JOIN window_history h ON h.pid = u.pid AND {_ON_K.format(a="h", b="u")}
+                                AND h.price_date = c.price_date AND h.nq > 0) f
+  JOIN (SELECT pid, max(first_date) AS s FROM used GROUP BY pid) st ON st.pid = f.pid
+  WHERE f.price_date >= st.s) g"""),
+        ("port_returns", f"""
+SELECT r.pid, r.price_date,
+       sum(w.weight * CASE WHEN r.prev <> 0 THEN r.price / r.prev - 1 END) AS pr,
+       max(CASE WHEN r.prev = 0 THEN 1 ELSE 0 END) AS zp
+FROM panel r LEFT JOIN weights w ON w.pid = r.pid AND {_ON_K.format(a="w", b="r")}
+WHERE r.prev IS NOT NULL GROUP BY ALL"""),
+    ]
+
+
+def parametric_var_sql(levels: Sequence[str] = DEFAULT_LEVELS, confidence: float = 0.99, lookback_days: int = 365,
+                       horizon_days: int = 1) -> str:
+    z = repr(z_score(confidence))
+    t = repr(math.sqrt(horizon_days))
+    return with_views(*parametric_views(levels, lookback_days)) + f"""
+SELECT 'parametric' AS method, level, member, CAST({float(confidence)!r} AS DOUBLE) AS confidence,
+       CAST({int(lookback_days)} AS INTEGER) AS lookback_days, CAST({int(horizon_days)} AS INTEGER) AS horizon_days,
+       n_obs, CASE WHEN status = 'ok' THEN round_even(v * CAST({z} AS DOUBLE) * sigma * 100, 0) / 100
+                                              * CAST({t} AS DOUBLE) END AS var, status
+FROM (
+  SELECT p.level, p.member, x.v, s.sigma,
+         CASE WHEN d.pid IS NULL THEN coalesce(s.n_obs, 0) END AS n_obs,
+         CASE WHEN d.pid IS NOT NULL THEN 'duplicate_prices'
+              WHEN coalesce(x.v, 0) = 0 OR coalesce(x.d, 0) = 0 THEN 'zero_gross'
+              WHEN coalesce(s.zp, 0) = 1 THEN 'zero_price'
+              WHEN coalesce(s.n_obs, 0) < 2 OR coalesce(x.n_priced, 0) = 0 THEN 'no_data'
+              ELSE 'ok' END AS status
+  FROM portfolio_list p
+  LEFT JOIN exposure x ON x.pid = p.pid
+  LEFT JOIN (SELECT pid, count(*) AS n_obs, stddev_samp(pr) AS sigma, max(zp) AS zp
+             FROM port_returns GROUP BY pid) s ON s.pid = p.pid
+  LEFT JOIN doubled_p d ON d.pid = p.pid) r"""
+
+
+PARAMETRIC_VAR_BY_LEVEL_SQL = parametric_var_sql()
+FILLED_RETURN_PANEL_SQL = with_views(*parametric_views(("Total",))) + """
+SELECT p.level, p.member, r.metal, r.maturity_month, r.exchange, r.price_date, r.price,
+       CASE WHEN r.prev <> 0 THEN r.price / r.prev - 1 END AS ret
+FROM panel r JOIN portfolio_list p USING (pid) WHERE r.pid NOT IN (SELECT pid FROM doubled_p)"""

@@ -22,8 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ironbook.operators.cleaning import CLEAN_POSITION_COLUMNS, INSTRUMENT, POSITION_TEXT_COLUMNS
-from ironbook.operators.pricing import latest_prices
+from ironbook.functions.sqltext import with_views
+from ironbook.operators.cleaning import CLEAN_POSITION_COLUMNS, INSTRUMENT, POSITION_TEXT_COLUMNS, POSITION_VIEWS
+from ironbook.operators.pricing import PRICING_VIEWS, latest_prices
 
 TOTAL = "Total"
 PORTFOLIO = ("level", "member")
@@ -174,3 +175,62 @@ def approx_level_cardinality(positions: DataFrame, levels: Sequence[str] = POSIT
     stack = F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), F.col(lv).alias("approx_members"))
                                 for lv in levels]))
     return wide.select(stack.alias("s")).select("s.level", F.col("s.approx_members").cast("bigint").alias("approx_members"))
+
+
+def portfolio_rows_view(levels: Sequence[str] = DEFAULT_LEVELS) -> tuple[str, str]:
+    """Reference SQL view ``portfolio_rows``: clean positions exploded per level, with a NULL-free key ``pid``."""
+    parts = []
+    for lv in check_levels(levels):
+        member = "'Total'" if lv == TOTAL else f"CAST({lv} AS VARCHAR)"
+        parts.append(f"SELECT '{lv}' AS level, {member} AS member, * FROM clean_positions")
+    union = "\nUNION ALL ".join(parts)
+    body = f"SELECT *, dense_rank() OVER (ORDER BY level, member NULLS LAST) AS pid FROM (\n{union}) u"
+    return "portfolio_rows", body
+
+
+PORTFOLIO_LIST_VIEW = ("portfolio_list", """
+SELECT pid, any_value(level) AS level, any_value(member) AS member, count(*) AS n_positions
+FROM portfolio_rows GROUP BY pid""")
+
+
+# Reference SQL (DuckDB) for the portfolio views.
+
+_K = "metal, maturity_month, exchange"
+
+
+def _by_level(levels: Sequence[str]) -> list[tuple[str, str]]:
+    return [*PRICING_VIEWS, portfolio_rows_view(levels), PORTFOLIO_LIST_VIEW]
+
+
+LEVEL_MEMBERS_SQL = with_views(*POSITION_VIEWS, portfolio_rows_view(EVERY_TEXT_LEVEL)) + """
+SELECT level, member, count(*) AS n_positions FROM portfolio_rows GROUP BY ALL"""
+MATURITY_LADDER_SQL = with_views(*POSITION_VIEWS) + """
+SELECT metal, maturity_month, count(*) AS n_positions,
+       coalesce(sum(net_volume) FILTER (WHERE exchange = 'LME'), 0) AS lme_net_tons,
+       coalesce(sum(net_volume) FILTER (WHERE exchange = 'CMX'), 0) AS cmx_net_tons,
+       sum(net_volume) AS net_tons, sum(mt_volume) AS gross_tons
+FROM clean_positions GROUP BY ALL"""
+BOOK_LINE_RECONCILIATION_SQL = with_views(*POSITION_VIEWS) + """
+SELECT source_book, business_line, n_positions, n_positions / sum(n_positions) OVER (PARTITION BY source_book) AS share
+FROM (SELECT source_book, business_line, count(*) AS n_positions FROM clean_positions GROUP BY ALL) c"""
+NET_EXPOSURE_BY_INSTRUMENT_SQL = with_views(*_by_level(DEFAULT_LEVELS)) + f"""
+SELECT e.level, e.member, e.metal, e.maturity_month, e.exchange, count(*) AS n_positions,
+       coalesce(sum(CASE WHEN e.long_short = 'L' THEN e.mt_volume END), 0) AS long_tons,
+       coalesce(sum(CASE WHEN e.long_short = 'L' THEN NULL ELSE e.mt_volume END), 0) AS short_tons,
+       sum(e.net_volume) AS net_tons, any_value(l.mt_quote) AS mt_quote,
+       sum(e.net_volume) * any_value(l.mt_quote) AS net_value
+FROM portfolio_rows e LEFT JOIN latest_prices l USING ({_K})
+GROUP BY e.pid, e.level, e.member, e.metal, e.maturity_month, e.exchange"""
+GROSS_VALUE_BY_LEVEL_SQL = with_views(*_by_level(DEFAULT_LEVELS)) + f"""
+SELECT e.level, e.member, coalesce(sum(abs(e.net_volume) * l.mt_quote), 0) AS gross_value,
+       count(l.mt_quote) AS n_priced, count(*) - count(l.mt_quote) AS n_unpriced
+FROM portfolio_rows e LEFT JOIN latest_prices l USING ({_K}) GROUP BY e.pid, e.level, e.member"""
+ASSET_WEIGHTS_BY_LEVEL_SQL = with_views(*_by_level(DEFAULT_LEVELS)) + f"""
+SELECT w.level, w.member, w.metal, w.maturity_month, w.exchange, w.net_value,
+       CASE WHEN d.d <> 0 THEN w.net_value / d.d END AS weight
+FROM (SELECT e.pid, e.level, e.member, e.metal, e.maturity_month, e.exchange,
+             sum(e.net_volume * l.mt_quote) AS net_value
+      FROM portfolio_rows e JOIN latest_prices l USING ({_K}) WHERE l.mt_quote IS NOT NULL GROUP BY ALL) w
+JOIN (SELECT e.pid, sum(abs(e.net_volume * l.mt_quote)) AS d
+      FROM portfolio_rows e JOIN latest_prices l USING ({_K}) WHERE l.mt_quote IS NOT NULL GROUP BY e.pid) d
+  ON d.pid = w.pid"""

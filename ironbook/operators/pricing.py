@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ironbook.functions.parsing import instrument_label
-from ironbook.operators.cleaning import CLEAN_POSITION_COLUMNS, CONTRACT, INSTRUMENT
+from ironbook.functions.sqltext import with_views
+from ironbook.operators.cleaning import CLEAN_POSITION_COLUMNS, CONTRACT, INSTRUMENT, POSITION_VIEWS, PRICE_VIEWS
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def held_instruments(positions: DataFrame) -> DataFrame:
 
 def held_price_history(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Quote history of instruments held by at least one position, netting to zero or not."""
-    return prices.join(held_instruments(positions), list(INSTRUMENT), "left_semi")
+    return prices.join(held_instruments(positions), list(INSTRUMENT), "left_semi").select(*prices.columns)
 
 
 def _with_held(df: DataFrame, positions: DataFrame) -> DataFrame:
@@ -131,3 +132,57 @@ def stale_marks(positions: DataFrame, prices: DataFrame) -> DataFrame:
         *CLEAN_POSITION_COLUMNS, "quote_date",
         F.datediff(anchor, F.col("quote_date")).alias("stale_days"),
     )
+
+
+# Reference SQL (DuckDB) for the pricing views.
+
+_K = "metal, maturity_month, exchange"
+LATEST_PRICES_VIEW = ("latest_prices", f"""
+SELECT l.metal, l.maturity_month, l.exchange, l.latest_date, q.price_date AS quote_date, q.mt_quote
+FROM (SELECT {_K}, max(price_date) AS latest_date FROM clean_prices GROUP BY ALL) l
+LEFT JOIN (
+  SELECT * FROM (
+    SELECT {_K}, price_date, mt_quote,
+           row_number() OVER (PARTITION BY {_K} ORDER BY price_date DESC, maturity DESC, mt_quote DESC) AS rn
+    FROM clean_prices WHERE mt_quote IS NOT NULL) r WHERE rn = 1) q USING ({_K})""")
+HELD_VIEW = ("held_instruments", f"SELECT DISTINCT {_K}, true AS held FROM clean_positions")
+PRICING_VIEWS = (*POSITION_VIEWS, *PRICE_VIEWS, LATEST_PRICES_VIEW, HELD_VIEW)
+
+LATEST_PRICES_SQL = with_views(*PRICING_VIEWS) + "SELECT * FROM latest_prices"
+MARK_TO_MARKET_SQL = with_views(*PRICING_VIEWS) + f"""
+SELECT p.*, l.mt_quote, l.latest_date AS price_date, p.net_volume * l.mt_quote AS value,
+       abs(p.net_volume) * l.mt_quote AS gross_value
+FROM clean_positions p LEFT JOIN latest_prices l USING ({_K})"""
+LATEST_PRICE_EXACT_MATURITY_SQL = with_views(*PRICING_VIEWS) + """
+SELECT p.*, c.quote, c.price_date FROM clean_positions p LEFT JOIN (
+  SELECT metal, maturity, exchange, quote, price_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY metal, maturity, exchange ORDER BY price_date DESC) AS rn
+    FROM clean_prices) r WHERE rn = 1) c USING (metal, maturity, exchange)"""
+POSITIONS_PRICED_ON_DATE_SQL = with_views(*PRICING_VIEWS) + f"""
+SELECT p.*, DATE '2025-06-30' AS price_date, c.mt_quote, p.net_volume * c.mt_quote AS value
+FROM clean_positions p
+LEFT JOIN (SELECT {_K}, mt_quote FROM clean_prices WHERE price_date = DATE '2025-06-30') c USING ({_K})"""
+UNPRICED_POSITIONS_SQL = with_views(*PRICING_VIEWS) + """
+SELECT p.* FROM clean_positions p WHERE NOT EXISTS (
+  SELECT 1 FROM clean_prices c WHERE c.metal = p.metal AND c.maturity_month = p.maturity_month
+                                 AND c.exchange = p.exchange AND c.mt_quote IS NOT NULL)"""
+HELD_PRICE_HISTORY_SQL = with_views(*PRICING_VIEWS) + f"""
+SELECT c.* FROM clean_prices c WHERE ({_K}) IN (SELECT ({_K}) FROM held_instruments)"""
+DUPLICATE_PRICE_KEYS_SQL = with_views(*PRICING_VIEWS) + f"""
+SELECT d.*, coalesce(h.held, false) AS held FROM (
+  SELECT {_K}, price_date, count(*) AS n_rows, count(DISTINCT maturity) AS n_maturities
+  FROM clean_prices GROUP BY ALL HAVING count(*) >= 2) d
+LEFT JOIN held_instruments h USING ({_K})"""
+INSTRUMENT_CATALOG_SQL = with_views(*PRICING_VIEWS) + f"""
+SELECT c.metal, c.maturity_month, c.exchange,
+       c.metal || '_' || strftime(c.maturity_month, '%b-%Y') || '_' || c.exchange AS label,
+       c.first_date, c.last_date, c.n_rows, c.n_quotes, c.n_maturities, coalesce(h.held, false) AS held
+FROM (SELECT {_K}, min(price_date) AS first_date, max(price_date) AS last_date, count(*) AS n_rows,
+             count(mt_quote) AS n_quotes, count(DISTINCT maturity) AS n_maturities
+      FROM clean_prices GROUP BY ALL) c
+LEFT JOIN held_instruments h USING ({_K})"""
+STALE_MARKS_SQL = with_views(*PRICING_VIEWS) + f"""
+SELECT p.*, l.quote_date, CAST(a.anchor - l.quote_date AS INTEGER) AS stale_days
+FROM clean_positions p LEFT JOIN latest_prices l USING ({_K})
+CROSS JOIN (SELECT max(price_date) AS anchor FROM clean_prices) a
+WHERE l.quote_date IS NULL OR l.quote_date < a.anchor"""

@@ -27,7 +27,7 @@ RECOMMENDED_CONF = {
 def local_session(app_name: str = "ironbook", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
