@@ -21,7 +21,8 @@ DATE_FORMATS = (
 # A plain decimal number once thousands separators are removed.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Leading or trailing white space: space, tab, line feed, vertical tab, form feed, carriage return.
+# White space stripped from both ends of text: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 # Metric tons per pound, as used by the desk for LB volumes and USD/LB quotes.
@@ -35,10 +36,10 @@ def col_of(c: str | Column) -> Column:
 def clean_text(c: str | Column) -> Column:
     """Strip leading and trailing white space (tabs included); empty text becomes NULL.
 
-    Case is kept. ``trim`` only removes spaces, so a regular expression is used.
+    Case is kept. Plain ``trim`` only removes spaces, so ``btrim`` is given the
+    whole set of white-space characters (no regular expression per row).
     """
-    stripped = F.regexp_replace(col_of(c).cast("string"), WHITESPACE_EDGES, "")
-    return F.when(stripped != "", stripped)
+    return F.nullif(F.btrim(col_of(c).cast("string"), F.lit(WHITESPACE)), F.lit(""))
 
 
 def parse_date(c: str | Column, formats: tuple[tuple[str, str], ...] = DATE_FORMATS) -> Column:

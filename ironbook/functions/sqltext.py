@@ -13,7 +13,7 @@ _EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def trim_sql(col: str) -> str:
-    return f"nullif(regexp_replace(CAST({col} AS VARCHAR), '{_EDGES}', '', 'g'), '')"
+    return f"nullif(trim(CAST({col} AS VARCHAR), chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '')"
 
 
 def date_sql(col: str) -> str:

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ironbook.operators import cleaning, historical, parametric, portfolio, pricing, quality
-from ironbook.operators.portfolio import DEFAULT_LEVELS, EVERY_TEXT_LEVEL, TOTAL, holdings
+from ironbook.operators.portfolio import DEFAULT_LEVELS, EVERY_TEXT_LEVEL, TOTAL
+from ironbook.plans.analysis import netted
 from ironbook.plans import analysis, requests
-from ironbook.session import output_dir
+from ironbook.session import materialize, output_dir
 from ironbook.sources import report, staging
 from ironbook.sources.tables import read_raw_positions, read_raw_prices, read_var_requests
 
@@ -23,7 +24,7 @@ from ironbook.sources.tables import read_raw_positions, read_raw_prices, read_va
 def clean_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean positions and clean prices of one data set."""
     positions = cleaning.clean_positions(read_raw_positions(spark, base_dir))
-    prices = cleaning.clean_prices(read_raw_prices(spark, base_dir))
+    prices = materialize(cleaning.clean_prices(read_raw_prices(spark, base_dir)))
     return positions, prices
 
 
@@ -129,17 +130,17 @@ def approx_level_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 def net_exposure_by_instrument(spark: SparkSession, base_dir: str,
                                levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return portfolio.net_exposure_by_instrument(holdings(positions, levels), prices)
+    return portfolio.net_exposure_by_instrument(netted(positions, levels), prices)
 
 
 def gross_value_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return portfolio.gross_value_by_level(holdings(positions, levels), prices)
+    return portfolio.gross_value_by_level(netted(positions, levels), prices)
 
 
 def asset_weights_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return portfolio.asset_weights(holdings(positions, levels), prices)
+    return portfolio.asset_weights(netted(positions, levels), prices)
 
 
 def maturity_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,13 +156,13 @@ def book_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def missing_price_counts(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                          lookback_days: int = 365) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return historical.missing_price_counts(holdings(positions, levels), prices, lookback_days)
+    return historical.missing_price_counts(netted(positions, levels), prices, lookback_days)
 
 
 def portfolio_value_series(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                            lookback_days: int = 365) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return historical.value_series(holdings(positions, levels), prices, lookback_days)
+    return historical.value_series(netted(positions, levels), prices, lookback_days)
 
 
 def daily_pnl_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
@@ -187,12 +188,12 @@ def historical_var_by_level(spark: SparkSession, base_dir: str, levels: Sequence
 
 def historical_var_pct(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return historical.historical_var_pct(holdings(positions, levels), prices)
+    return historical.historical_var_pct(netted(positions, levels), prices)
 
 
 def approx_historical_var(spark: SparkSession, base_dir: str, levels: Sequence[str] = EVERY_TEXT_LEVEL) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return historical.approx_historical_var(holdings(positions, levels), prices)
+    return historical.approx_historical_var(netted(positions, levels), prices)
 
 
 def approx_pnl_quantiles(spark: SparkSession, base_dir: str, levels: Sequence[str] = EVERY_TEXT_LEVEL) -> DataFrame:
@@ -201,7 +202,7 @@ def approx_pnl_quantiles(spark: SparkSession, base_dir: str, levels: Sequence[st
 
 def rolling_historical_var(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return historical.rolling_historical_var(holdings(positions, levels), prices)
+    return historical.rolling_historical_var(netted(positions, levels), prices)
 
 
 # Parametric -----------------------------------------------------------------------------------
@@ -215,7 +216,7 @@ def parametric_var_by_level(spark: SparkSession, base_dir: str, levels: Sequence
 
 def filled_return_panel(spark: SparkSession, base_dir: str, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return parametric.filled_return_panel(holdings(positions, levels), prices)
+    return parametric.filled_return_panel(netted(positions, levels), prices)
 
 
 def return_covariance(spark: SparkSession, base_dir: str, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
@@ -224,13 +225,13 @@ def return_covariance(spark: SparkSession, base_dir: str, levels: Sequence[str]
 
 def parametric_var_matrix_form(spark: SparkSession, base_dir: str, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return parametric.parametric_var_matrix_form(holdings(positions, levels), prices)
+    return parametric.parametric_var_matrix_form(netted(positions, levels), prices)
 
 
 def parametric_history_summary(spark: SparkSession, base_dir: str,
                                levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    return parametric.parametric_history_summary(holdings(positions, levels), prices)
+    return parametric.parametric_history_summary(netted(positions, levels), prices)
 
 
 def price_panel_wide(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,11 +24,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app_name: str = "ironbook", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and single-machine runs."""
+def local_session(app_name: str = "ironbook", cores: int = 8, shuffle_partitions: int = 8,
+                  memory: str = "8g") -> SparkSession:
+    """A local session for tests and single-machine runs (driver and executors share one JVM)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = builder.config("spark.driver.memory", memory)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -75,3 +78,15 @@ def output_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """The stable output folder of one job; reruns replace what it holds."""
     return f"{output_root(spark).rstrip('/')}/{name}"
+
+
+def materialize(df):
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    The rows are written to the session's reliable checkpoint folder, so every
+    later use reads them back instead of recomputing them from the large
+    inputs, and a lost executor does not force a recomputation either.
+    Use it only for reduced tables (netted holdings, clean quotes).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,12 +22,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan itself yields too few tasks.
+
+    A large table arrives as many files and row groups and is read in
+    parallel as it is; a small file with a handful of row groups would make
+    the row-wise cleaning run in one or two tasks. Only then are rows dealt
+    round-robin to as many partitions as the session has cores.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "raw_positions")
+    return spread(read_table(spark, base_dir, "raw_positions"))
 
 
 def read_raw_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "raw_prices")
+    return spread(read_table(spark, base_dir, "raw_prices"))
 
 
 def read_var_requests(spark: SparkSession, base_dir: str) -> DataFrame:
