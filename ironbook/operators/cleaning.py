@@ -56,9 +56,21 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def parsed_once(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    """Add parsed columns, evaluated once per row even when later filtered on.
+
+    A filter on a computed column is normally pushed below the projection and
+    the expression inlined, so each value would be parsed twice (once to test
+    validity, once to output it). Producing the columns through a one-element
+    ``inline`` keeps the filter above them.
+    """
+    fields = [F.col(c) for c in df.columns] + [expr.alias(name) for name, expr in parsed.items()]
+    return df.select(F.inline(F.array(F.struct(*fields))))
+
+
 def typed_positions(raw: DataFrame) -> DataFrame:
     """Raw columns plus their typed forms (prefixed ``t_``) and the failure reason."""
-    typed = raw.withColumns({
+    typed = parsed_once(raw, {
         "t_maturity": parse_date("maturity"),
         "t_volume": parse_decimal("volume"),
         "t_metal": clean_text("metal"),
@@ -104,7 +116,7 @@ def quarantine_positions(raw: DataFrame) -> DataFrame:
 
 
 def typed_prices(raw: DataFrame) -> DataFrame:
-    typed = raw.withColumns({
+    typed = parsed_once(raw, {
         "t_price_date": parse_date("price_date"),
         "t_maturity": parse_date("maturity"),
         "t_metal": clean_text("metal"),

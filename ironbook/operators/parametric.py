@@ -33,8 +33,8 @@ from ironbook.operators.portfolio import (
     asset_weights,
     exposure_totals,
     join_portfolio,
+    priced_holdings,
     portfolio_rows_view,
-    portfolios,
 )
 
 
@@ -102,23 +102,20 @@ def parametric_var(held: DataFrame, prices: DataFrame, *, confidence: float = 0.
     """Variance-covariance VaR per portfolio, rounded to cents and scaled by sqrt(horizon)."""
     history = portfolio_history(held, prices, lookback_days)
     panel = filled_panel(history)
-    weights = asset_weights(held, prices).select(*PORTFOLIO, *INSTRUMENT, "weight")
+    priced = priced_holdings(held, prices)
+    totals = exposure_totals(held, priced=priced)
+    weights = asset_weights(held, priced=priced, totals=totals).select(*PORTFOLIO, *INSTRUMENT, "weight")
     weighted = join_portfolio(panel, weights, "left", list(INSTRUMENT))
-    daily = weighted.groupBy(*PORTFOLIO, "price_date").agg(
+    daily = weighted.where(F.col("prev_price").isNotNull()).groupBy(*PORTFOLIO, "price_date").agg(
         F.sum(F.col("weight") * F.col("ret")).alias("port_ret"),
-        F.max(F.when(F.col("prev_price").isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("has_prev"),
         F.max(F.when(F.col("prev_price") == 0, F.lit(1)).otherwise(F.lit(0))).alias("zero_prev"),
     )
-    returns = daily.where(F.col("has_prev") == 1)
-    stats = returns.groupBy(*PORTFOLIO).agg(
+    stats = daily.groupBy(*PORTFOLIO).agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.stddev_samp("port_ret").alias("sigma"),
         F.max("zero_prev").alias("zero_price"),
     )
-    totals = exposure_totals(held, prices)
-    groups = portfolios(held).select(*PORTFOLIO)
-    out = join_portfolio(groups, totals, "left")
-    out = join_portfolio(out, stats, "left")
+    out = join_portfolio(totals, stats, "left")
     out = join_portfolio(out, _doubled(history), "left")
     return _parametric_result(out, confidence, lookback_days, horizon_days)
 
@@ -191,7 +188,9 @@ def parametric_var_matrix_form(held: DataFrame, prices: DataFrame, *, confidence
     history = portfolio_history(held, prices, lookback_days)
     panel = filled_panel(history)
     cov = return_covariance(panel)
-    weights = asset_weights(held, prices).select(*PORTFOLIO, *INSTRUMENT, "weight")
+    priced = priced_holdings(held, prices)
+    totals = exposure_totals(held, priced=priced)
+    weights = asset_weights(held, priced=priced, totals=totals).select(*PORTFOLIO, *INSTRUMENT, "weight")
     wa = weights.select(*PORTFOLIO, *[F.col(c).alias(f"{c}_a") for c in INSTRUMENT], F.col("weight").alias("w_a"))
     wb = weights.select(*PORTFOLIO, *[F.col(c).alias(f"{c}_b") for c in INSTRUMENT], F.col("weight").alias("w_b"))
     terms = join_portfolio(cov, wa, "left", [f"{c}_a" for c in INSTRUMENT])
@@ -208,9 +207,7 @@ def parametric_var_matrix_form(held: DataFrame, prices: DataFrame, *, confidence
     stats = join_portfolio(stats, quad, "left").withColumn(
         "sigma", F.sqrt(F.when(F.col("quad") < 0, F.lit(0.0)).otherwise(F.col("quad")))
     )
-    totals = exposure_totals(held, prices)
-    out = join_portfolio(portfolios(held).select(*PORTFOLIO), totals, "left")
-    out = join_portfolio(out, stats, "left")
+    out = join_portfolio(totals, stats, "left")
     out = join_portfolio(out, _doubled(history), "left")
     return _parametric_result(out, confidence, lookback_days, horizon_days)
 

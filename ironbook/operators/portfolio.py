@@ -112,13 +112,14 @@ def net_exposure_by_instrument(held: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def exposure_totals(held: DataFrame, prices: DataFrame) -> DataFrame:
+def exposure_totals(held: DataFrame, prices: DataFrame | None = None, *, priced: DataFrame | None = None) -> DataFrame:
     """Per portfolio: gross value V, weight denominator D and priced/unpriced row counts.
 
     V = sum over priced rows of |net volume| x quote; D = sum of |net volume x
-    quote|. They differ only for negative quotes.
+    quote|. They differ only for negative quotes. ``priced`` (holdings with
+    their latest quote) may be passed when it is already at hand.
     """
-    priced = priced_holdings(held, prices)
+    priced = priced_holdings(held, prices) if priced is None else priced
     has_quote = F.col("mt_quote").isNotNull()
     return priced.groupBy(*PORTFOLIO).agg(
         F.coalesce(F.sum(F.when(has_quote, F.col("abs_volume") * F.col("mt_quote"))), F.lit(0.0)).alias("gross_value"),
@@ -132,12 +133,14 @@ def gross_value_by_level(held: DataFrame, prices: DataFrame) -> DataFrame:
     return exposure_totals(held, prices).select(*PORTFOLIO, "gross_value", "n_priced", "n_unpriced")
 
 
-def asset_weights(held: DataFrame, prices: DataFrame) -> DataFrame:
+def asset_weights(held: DataFrame, prices: DataFrame | None = None, *, priced: DataFrame | None = None,
+                  totals: DataFrame | None = None) -> DataFrame:
     """Signed exposure weight per portfolio and priced instrument: net value / D (NULL when D = 0)."""
-    priced = priced_holdings(held, prices).where(F.col("mt_quote").isNotNull())
-    priced = priced.withColumn("net_value", F.col("net_volume") * F.col("mt_quote"))
-    totals = exposure_totals(held, prices).select(*PORTFOLIO, "denominator")
-    out = join_portfolio(priced, totals)
+    priced = priced_holdings(held, prices) if priced is None else priced
+    totals = exposure_totals(held, priced=priced) if totals is None else totals
+    marked = priced.where(F.col("mt_quote").isNotNull())
+    marked = marked.withColumn("net_value", F.col("net_volume") * F.col("mt_quote"))
+    out = join_portfolio(marked, totals.select(*PORTFOLIO, "denominator"))
     return out.select(
         *PORTFOLIO, *INSTRUMENT, "net_value",
         F.when(F.col("denominator") != 0, F.col("net_value") / F.col("denominator")).alias("weight"),

@@ -88,5 +88,12 @@ def materialize(df):
     inputs, and a lost executor does not force a recomputation either.
     Use it only for reduced tables (netted holdings, clean quotes).
     """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # With the rows cached, computing and writing the checkpoint is one pass over the input.
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
