@@ -171,7 +171,7 @@ def book_line_reconciliation(positions: DataFrame) -> DataFrame:
 
 
 def approx_level_cardinality(positions: DataFrame, levels: Sequence[str] = POSITION_TEXT_COLUMNS,
-                             rsd: float = 0.01) -> DataFrame:
+                             rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct non-NULL members per level, in one pass over positions."""
     aggs = [F.approx_count_distinct(F.col(lv).cast("string"), rsd).alias(lv) for lv in levels]
     wide = positions.agg(*aggs)

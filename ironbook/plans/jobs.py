@@ -48,7 +48,7 @@ def quarantine_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_inputs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write clean tables and quarantines, and count rows per table and stage."""
-    out_dir = out_dir or output_dir(spark, "prepared")
+    out_dir = out_dir or output_dir(spark, "prepared", base_dir)
     staging.write_prepared(read_raw_positions(spark, base_dir), read_raw_prices(spark, base_dir), out_dir)
     return staging.stage_counts(spark, base_dir, out_dir)
 
@@ -247,7 +247,7 @@ def var_analysis(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 
 def var_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, **params) -> DataFrame:
     """Write the report of ``var_analysis`` (one table per level) and return its rows."""
-    out_dir = out_dir or output_dir(spark, "var_report")
+    out_dir = out_dir or output_dir(spark, "var_report", base_dir)
     report.write_var_report(var_analysis(spark, base_dir, **params), out_dir)
     return report.read_var_report(spark, out_dir)
 
@@ -258,7 +258,7 @@ def daily_var_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
     Later steps read the written clean tables, so the VaR does not recompute
     cleaning and a rerun replaces every output.
     """
-    out_dir = out_dir or output_dir(spark, "daily_var_run")
+    out_dir = out_dir or output_dir(spark, "daily_var_run", base_dir)
     prepared = f"{out_dir}/prepared"
     staging.write_prepared(read_raw_positions(spark, base_dir), read_raw_prices(spark, base_dir), prepared)
     positions, prices = staging.read_prepared(spark, prepared)
@@ -275,7 +275,7 @@ def validate_var_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def var_request_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     positions, prices = clean_inputs(spark, base_dir)
-    out_dir = out_dir or output_dir(spark, "var_request_batch")
+    out_dir = out_dir or output_dir(spark, "var_request_batch", base_dir)
     return requests.run_request_batch(spark, positions, prices, read_var_requests(spark, base_dir), out_dir)
 
 

@@ -75,9 +75,17 @@ def output_root(spark: SparkSession) -> str:
     return _local_path(base)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """The stable output folder of one job; reruns replace what it holds."""
-    return f"{output_root(spark).rstrip('/')}/{name}"
+def output_dir(spark: SparkSession, name: str, inputs: str = "") -> str:
+    """The stable output folder of one job over one set of inputs.
+
+    Reruns over the same inputs replace (or resume) what it holds; another
+    input folder gets a folder of its own, so no result of one data set is
+    ever taken for another's.
+    """
+    import hashlib
+
+    scope = hashlib.sha1(os.path.abspath(inputs).encode()).hexdigest()[:12] if inputs else "default"
+    return f"{output_root(spark).rstrip('/')}/{name}/{scope}"
 
 
 def materialize(df):
