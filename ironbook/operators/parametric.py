@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironbook.functions.sqltext import with_views
+from ironbook.session import materialize
 from ironbook.operators.cleaning import INSTRUMENT, POSITION_VIEWS, PRICE_VIEWS
 from ironbook.operators.historical import instrument_days
 from ironbook.operators.portfolio import (
@@ -100,7 +101,7 @@ def _doubled(history: DataFrame) -> DataFrame:
 def parametric_var(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99, lookback_days: int = 365,
                    horizon_days: int = 1) -> DataFrame:
     """Variance-covariance VaR per portfolio, rounded to cents and scaled by sqrt(horizon)."""
-    history = portfolio_history(held, prices, lookback_days)
+    history = materialize(portfolio_history(held, prices, lookback_days))
     panel = filled_panel(history)
     priced = priced_holdings(held, prices)
     totals = exposure_totals(held, priced=priced)

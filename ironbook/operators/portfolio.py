@@ -80,10 +80,16 @@ def portfolios(held: DataFrame) -> DataFrame:
 
 
 def join_portfolio(left: DataFrame, right: DataFrame, how: str = "inner", extra: Sequence[str] = ()) -> DataFrame:
-    """Join on (level, member, *extra) where a NULL member matches a NULL member."""
+    """Join on (level, member, *extra) where a NULL member matches a NULL member.
+
+    Only ``member`` can be NULL (level and the extra keys never are), so only
+    it is compared NULL-safely; the other keys stay plain equi-join keys.
+    """
     keys = [*PORTFOLIO, *extra]
     renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+    cond = reduce(lambda a, b: a & b, [
+        left[k].eqNullSafe(renamed[f"_r_{k}"]) if k == "member" else left[k] == renamed[f"_r_{k}"] for k in keys
+    ])
     joined = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
