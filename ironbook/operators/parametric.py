@@ -339,3 +339,21 @@ FILLED_RETURN_PANEL_SQL = with_views(*parametric_views(("Total",))) + """
 SELECT p.level, p.member, r.metal, r.maturity_month, r.exchange, r.price_date, r.price,
        CASE WHEN r.prev <> 0 THEN r.price / r.prev - 1 END AS ret
 FROM panel r JOIN portfolio_list p USING (pid) WHERE r.pid NOT IN (SELECT pid FROM doubled_p)"""
+RETURN_COVARIANCE_SQL = with_views(*parametric_views(("Total",))) + f"""
+, rets AS (
+  SELECT pid, {_K}, price_date, CASE WHEN prev <> 0 THEN price / prev - 1 END AS ret
+  FROM panel WHERE pid NOT IN (SELECT pid FROM doubled_p)),
+inst AS (SELECT DISTINCT pid, {_K} FROM rets),
+cov AS (
+  SELECT a.pid, a.metal AS ma, a.maturity_month AS mma, a.exchange AS ea,
+         b.metal AS mb, b.maturity_month AS mmb, b.exchange AS eb,
+         count(*) AS n_obs, covar_samp(a.ret, b.ret) AS c
+  FROM rets a JOIN rets b ON a.pid = b.pid AND a.price_date = b.price_date
+  WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL GROUP BY ALL)
+SELECT p.level, p.member, a.metal AS metal_a, a.maturity_month AS maturity_month_a, a.exchange AS exchange_a,
+       b.metal AS metal_b, b.maturity_month AS maturity_month_b, b.exchange AS exchange_b,
+       coalesce(c.n_obs, 0) AS n_obs, CASE WHEN coalesce(c.n_obs, 0) >= 2 THEN c.c END AS cov
+FROM inst a JOIN inst b ON a.pid = b.pid
+JOIN portfolio_list p ON p.pid = a.pid
+LEFT JOIN cov c ON c.pid = a.pid AND c.ma = a.metal AND c.mma = a.maturity_month AND c.ea = a.exchange
+               AND c.mb = b.metal AND c.mmb = b.maturity_month AND c.eb = b.exchange"""
