@@ -62,10 +62,11 @@ def parsed_once(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
     A filter on a computed column is normally pushed below the projection and
     the expression inlined, so each value would be parsed twice (once to test
     validity, once to output it). Producing the columns through a one-element
-    ``inline`` keeps the filter above them.
+    ``inline`` keeps the filter above them. The other columns pass beside the
+    generator, so columns a query does not use are still pruned from the scan.
     """
-    fields = [F.col(c) for c in df.columns] + [expr.alias(name) for name, expr in parsed.items()]
-    return df.select(F.inline(F.array(F.struct(*fields))))
+    fields = [expr.alias(name) for name, expr in parsed.items()]
+    return df.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*fields))))
 
 
 def typed_positions(raw: DataFrame) -> DataFrame:

@@ -27,13 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives as many files and row groups and is read in
     parallel as it is; a small file with a handful of row groups would make
-    the row-wise cleaning run in one or two tasks. Only then are rows hashed
-    on their own columns to as many partitions as the session has cores
-    (hashing needs no sort, unlike a deterministic round-robin split).
+    the row-wise cleaning run in one or two tasks. Only then are rows dealt
+    round-robin to as many partitions as the session has cores. The split
+    names no column, so a query's column pruning still reaches the scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *df.columns)
+        return df.repartition(target)
     return df
 
 

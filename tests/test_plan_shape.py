@@ -40,3 +40,16 @@ def test_window_filter_reaches_position_scan(spark, data_root):
     df = cleaning.clean_positions(raw.where(F.col("source_book") == "FlowBook")).select("metal", "net_volume")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(source_book), EqualTo(source_book,FlowBook)]" in plan
+
+
+def test_unused_columns_are_pruned_from_the_scan(spark, data_root):
+    from ironbook.operators import cleaning, portfolio
+    from ironbook.sources.tables import read_raw_positions
+
+    raw = read_raw_positions(spark, os.path.join(data_root, "sf0.001"))
+    held = portfolio.holdings(cleaning.clean_positions(raw), ["Total", "metal"])
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", _plan(held))
+    assert schemas
+    for schema in schemas:
+        for unused in ("strategy", "business_line", "contract_type", "currency", "source_book"):
+            assert unused not in schema
