@@ -48,6 +48,32 @@ POSITION_REASONS = ("bad_maturity", "bad_volume", "no_metal", "no_exchange")
 PRICE_REASONS = ("bad_price_date", "bad_maturity", "no_metal", "no_exchange")
 
 
+# Type maps of the staged tables: column -> logical type ("date", "float" or "str").
+POSITION_TYPES = {
+    "maturity": "date", "contract_type": "str", "business_line": "str", "strategy": "str", "metal": "str",
+    "exchange": "str", "currency": "str", "long_short": "str", "volume": "float", "unit": "str",
+    "source_book": "str",
+}
+PRICE_TYPES = {
+    "price_date": "date", "maturity": "date", "quote_value": "float", "metal": "str", "exchange": "str",
+    "unit": "str",
+}
+
+
+def coerce_columns(df: DataFrame, type_map: dict[str, str]) -> DataFrame:
+    """Type text columns by a map of logical types; absent columns are skipped, others pass through.
+
+    ``date`` parses with the accepted layouts, ``float`` reads a decimal number
+    (thousands separators ignored), ``str`` trims white space; anything that
+    does not parse becomes NULL. One projection, no shuffle.
+    """
+    coercers = {"date": parse_date, "float": parse_decimal, "str": clean_text}
+    unknown = {t for t in type_map.values() if t not in coercers}
+    if unknown:
+        raise ValueError(f"unknown logical types: {sorted(unknown)}")
+    return df.withColumns({c: coercers[t](c) for c, t in type_map.items() if c in df.columns})
+
+
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first failing check, or NULL when every check passes."""
     expr = F.lit(None).cast("string")

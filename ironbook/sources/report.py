@@ -23,7 +23,7 @@ def write_var_report(result: DataFrame, out_dir: str, fmt: str = "parquet") -> N
     earlier report beside the new ones.
     """
     report = with_usd(result)
-    writer = report.repartition("level").write.mode("overwrite").partitionBy("level")
+    writer = report.hint("rebalance", "level").write.mode("overwrite").partitionBy("level")
     if fmt == "csv":
         writer.option("header", True).csv(out_dir)
     else:

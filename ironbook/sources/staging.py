@@ -80,8 +80,13 @@ def read_price_file(spark: SparkSession, paths: str | list[str], multiline: bool
 
 
 def stage_positions(positions: DataFrame, path: str) -> None:
-    """Replace the whole staged positions table (one folder per book)."""
-    (positions.select(*RAW_POSITION_COLUMNS).repartition("source_book").write.mode("overwrite")
+    """Replace the whole staged positions table (one folder per book).
+
+    The ``rebalance`` hint groups rows by book for the write but lets adaptive
+    execution split a book that holds a large share of all rows over several
+    writer tasks (several files in its folder) instead of one.
+    """
+    (positions.select(*RAW_POSITION_COLUMNS).hint("rebalance", "source_book").write.mode("overwrite")
      .partitionBy("source_book").parquet(path))
 
 
@@ -91,7 +96,7 @@ def restage_books(delivery: DataFrame, path: str) -> None:
     Dynamic partition overwrite rewrites the folders of books present in the
     delivery and keeps every other folder, so a repeated load is a no-op.
     """
-    (delivery.select(*RAW_POSITION_COLUMNS).repartition("source_book").write.mode("overwrite")
+    (delivery.select(*RAW_POSITION_COLUMNS).hint("rebalance", "source_book").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_book").parquet(path))
 
 

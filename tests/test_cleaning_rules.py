@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ironbook.operators import cleaning
 from ironbook.plans import requests
 from tests.builders import position, positions_df, prices_df, quote
@@ -71,3 +73,12 @@ def test_request_validation(spark):
     assert out[2]["levels"] == ["Total", "business_line"] and out[2]["status"] == "ok"
     assert [out[i]["status"] for i in range(3, 8)] == ["bad_method", "bad_level", "bad_confidence",
                                                         "bad_lookback", "bad_horizon"]
+
+
+def test_type_map_coerces_present_columns_only(spark):
+    raw = positions_df(spark, [position(maturity="1/31/2026", volume=" 2,500 ")]).withColumn("note", F.lit(" x "))
+    out = cleaning.coerce_columns(raw.drop("unit"), {**cleaning.POSITION_TYPES, "missing": "date"}).collect()[0]
+    assert out["maturity"] == dt.date(2026, 1, 31)
+    assert out["volume"] == 2500.0
+    assert out["note"] == " x "
+    assert "unit" not in out.asDict() and "missing" not in out.asDict()
