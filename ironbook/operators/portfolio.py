@@ -62,15 +62,28 @@ def holdings(positions: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> Da
 
     ``abs_volume`` (sum of |net volume| over rows) is accumulated before netting,
     because gross value and the weight denominator are defined over rows.
+    Every measure is a sum, so positions are first netted by the requested
+    level columns and the instrument (one aggregation, combined map-side),
+    and only those netted rows are exploded into one row per level.
     """
+    levels = check_levels(levels, positions.columns)
+    columns = [lv for lv in levels if lv != TOTAL]
     long_side = F.coalesce(F.col("long_short") == "L", F.lit(False))
-    rows = explode_levels(positions, levels, [*INSTRUMENT, "net_volume", "mt_volume", "long_short"])
-    return rows.groupBy(*PORTFOLIO, *INSTRUMENT).agg(
+    netted = positions.groupBy(*columns, *INSTRUMENT).agg(
         F.count(F.lit(1)).alias("n_positions"),
         F.sum("net_volume").alias("net_volume"),
         F.sum(F.abs("net_volume")).alias("abs_volume"),
-        F.coalesce(F.sum(F.when(long_side, F.col("mt_volume"))), F.lit(0.0)).alias("long_tons"),
-        F.coalesce(F.sum(F.when(~long_side, F.col("mt_volume"))), F.lit(0.0)).alias("short_tons"),
+        F.sum(F.when(long_side, F.col("mt_volume"))).alias("long_tons"),
+        F.sum(F.when(~long_side, F.col("mt_volume"))).alias("short_tons"),
+    )
+    measures = ["n_positions", "net_volume", "abs_volume", "long_tons", "short_tons"]
+    rows = explode_levels(netted, levels, [*INSTRUMENT, *measures])
+    return rows.groupBy(*PORTFOLIO, *INSTRUMENT).agg(
+        F.sum("n_positions").alias("n_positions"),
+        F.sum("net_volume").alias("net_volume"),
+        F.sum("abs_volume").alias("abs_volume"),
+        F.coalesce(F.sum("long_tons"), F.lit(0.0)).alias("long_tons"),
+        F.coalesce(F.sum("short_tons"), F.lit(0.0)).alias("short_tons"),
     )
 
 
