@@ -59,18 +59,55 @@ def _rename_header(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(renamed)
 
 
+def _local_files(paths: str | list[str]) -> list[str] | None:
+    """The files behind local paths (files, folders or globs); None when any path is remote."""
+    import glob
+    import os
+
+    out: list[str] = []
+    for p in [paths] if isinstance(paths, str) else paths:
+        if "://" in p and not p.startswith("file:"):
+            return None
+        p = p[len("file:"):] if p.startswith("file:") else p
+        if os.path.isdir(p):
+            out += sorted(f for f in glob.glob(os.path.join(p, "*")) if os.path.isfile(f) and not f.startswith("."))
+        else:
+            out += sorted(glob.glob(p))
+    return out
+
+
+def _header_of(path: str) -> tuple[str, ...]:
+    import csv
+
+    with open(path, newline="", encoding="utf-8") as f:
+        return tuple(next(csv.reader([f.readline()])))
+
+
 def read_book_files(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
     """Position rows of book files, each tagged with its book (the file name without ``.csv``).
 
-    All files are read by one scan, which matches columns by position, so the
-    books must share one header; the header is checked against the expected
-    names. ``multiline`` is needed only when text fields hold line breaks; it
-    makes each file a single task.
+    A CSV scan takes its header from the first file and applies it by position
+    to every file, so files are grouped by their own header line (one small
+    read per file) and each group is scanned once; the groups are stacked by
+    column name, repeated rows kept. ``multiline`` is needed only when text
+    fields hold line breaks; it makes each file a single task.
     """
-    df = _csv_reader(spark, multiline).csv(paths)
-    df = _rename_header(df, POSITION_HEADER)
-    book = F.regexp_replace(F.col("_metadata.file_name"), r"\.[Cc][Ss][Vv]$", "")
-    return df.withColumn("source_book", book).select(*RAW_POSITION_COLUMNS)
+    files = _local_files(paths)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    if files is None:
+        groups[()] = [paths] if isinstance(paths, str) else list(paths)
+    else:
+        for f in files:
+            groups.setdefault(_header_of(f), []).append(f)
+    frames = []
+    for group in groups.values():
+        df = _rename_header(_csv_reader(spark, multiline).csv(group), POSITION_HEADER)
+        book = F.regexp_replace(F.col("_metadata.file_name"), r"\.[Cc][Ss][Vv]$", "")
+        frames.append(df.withColumn("source_book", book).select(*RAW_POSITION_COLUMNS))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def read_price_file(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
