@@ -23,7 +23,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # White space stripped from both ends of text: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = " \t\n\x0b\f\r"
-WHITESPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 # Metric tons per pound, as used by the desk for LB volumes and USD/LB quotes.
 TONS_PER_POUND = 0.0004536

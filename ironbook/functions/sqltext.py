@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from ironbook.functions.parsing import DECIMAL_PATTERN, TONS_PER_POUND
 
-_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
-
-
 def trim_sql(col: str) -> str:
     return f"nullif(trim(CAST({col} AS VARCHAR), chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '')"
 

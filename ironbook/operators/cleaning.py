@@ -199,17 +199,6 @@ def quarantine_prices(raw: DataFrame) -> DataFrame:
     return typed.select(*RAW_PRICE_COLUMNS, "reason")
 
 
-def superseded_price_rows(raw: DataFrame) -> DataFrame:
-    """Valid quote rows that lost to another receipt of the same contract and date.
-
-    The winner is found per key and the losers counted per key, so no row
-    is compared against another one and the result is a count per key.
-    """
-    valid = valid_price_rows(raw)
-    key = CONTRACT + ("price_date",)
-    return valid.groupBy(*key).agg((F.count(F.lit(1)) - 1).alias("n_superseded"))
-
-
 # Reference SQL (DuckDB) for the cleaning rules above, as named views that
 # later reference SQL builds on.
 

@@ -165,9 +165,6 @@ def staged_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
         pri.agg(F.lit("raw_prices").alias("table"), F.count(F.lit(1)).alias("rows")))
 
 
-PREPARED_TABLES = ("positions", "positions_quarantine", "prices", "prices_quarantine")
-
-
 def write_prepared(raw_positions: DataFrame, raw_prices: DataFrame, out_dir: str) -> None:
     """Write clean positions and prices and both quarantines, replacing earlier versions."""
     cleaning.clean_positions(raw_positions).write.mode("overwrite").parquet(f"{out_dir}/positions")
