@@ -251,6 +251,38 @@ def price_panel_wide(prices: DataFrame) -> DataFrame:
     return labelled.groupBy("price_date").pivot("label").agg(F.first("mt_quote"))
 
 
+def var_contributions(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99,
+                      lookback_days: int = 365) -> DataFrame:
+    """Each instrument's share of its portfolio's one-day parametric VaR (Euler allocation).
+
+    contribution_i = V x z x w_i x cov(r_i, r_p) / sigma_p, with r_p the
+    weighted portfolio return. The covariance with the portfolio return needs
+    only a join of each instrument's returns to the portfolio's, so the cost is
+    linear in instruments x dates; contributions sum to the unrounded VaR.
+    Portfolios whose parametric status is not ``ok`` have no rows.
+    """
+    z = z_score(confidence)
+    history = materialize(portfolio_history(held, prices, lookback_days))
+    panel = filled_panel(history).where(F.col("prev_price").isNotNull())
+    priced = priced_holdings(held, prices)
+    totals = exposure_totals(held, priced=priced)
+    weights = asset_weights(held, priced=priced, totals=totals).select(*PORTFOLIO, *INSTRUMENT, "weight")
+    weighted = join_portfolio(panel, weights, "left", list(INSTRUMENT))
+    port = weighted.groupBy(*PORTFOLIO, "price_date").agg(F.sum(F.col("weight") * F.col("ret")).alias("port_ret"))
+    sigma = port.groupBy(*PORTFOLIO).agg(F.stddev_samp("port_ret").alias("sigma"))
+    paired = join_portfolio(weighted, port, "inner", ["price_date"])
+    cov = paired.groupBy(*PORTFOLIO, *INSTRUMENT).agg(
+        F.first("weight").alias("weight"), F.covar_samp("ret", "port_ret").alias("cov_with_portfolio"))
+    ok = parametric_var(held, prices, confidence=confidence, lookback_days=lookback_days).where(
+        F.col("status") == "ok").select(*PORTFOLIO)
+    out = join_portfolio(join_portfolio(join_portfolio(cov, sigma), totals.select(*PORTFOLIO, "gross_value")), ok)
+    contribution = F.col("gross_value") * F.lit(z) * F.col("weight") * F.col("cov_with_portfolio") / F.col("sigma")
+    out = out.withColumn("contribution", contribution)
+    total = F.sum("contribution").over(Window.partitionBy(*PORTFOLIO))
+    return out.select(*PORTFOLIO, *INSTRUMENT, "weight", "contribution",
+                      F.when(total != 0, F.col("contribution") / total).alias("share"))
+
+
 # Reference SQL (DuckDB) for the parametric path: latest marks, weights, the
 # per-portfolio filled panel, and the sample deviation of the weighted return.
 

@@ -234,6 +234,11 @@ def parametric_history_summary(spark: SparkSession, base_dir: str,
     return parametric.parametric_history_summary(netted(positions, levels), prices)
 
 
+def var_contributions(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    positions, prices = clean_inputs(spark, base_dir)
+    return parametric.var_contributions(netted(positions, levels), prices)
+
+
 def price_panel_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return parametric.price_panel_wide(clean_prices(spark, base_dir))
 

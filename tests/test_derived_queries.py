@@ -205,3 +205,17 @@ def test_summary_counts_are_consistent(spark, base, inputs):
         assert r["n_used"] + r["n_ignored"] == r["n_held"]
         if para[k]["status"] not in ("duplicate_prices",) and para[k]["n_obs"]:
             assert r["n_returns"] == para[k]["n_obs"]
+
+
+def test_contributions_sum_to_parametric_var(spark, base, inputs):
+    positions, prices = inputs
+    held = analysis.netted(positions, ("Total", "business_line", "metal"))
+    contrib = parametric.var_contributions(held, prices).toPandas()
+    var = {_key(r): r for r in parametric.parametric_var(held, prices).collect()}
+    assert len(contrib)
+    for (level, member), grp in contrib.groupby(["level", "member"], dropna=False):
+        member = None if pd.isna(member) else member
+        row = var[(level, member)]
+        assert row["status"] == "ok"
+        assert grp.contribution.sum() == pytest.approx(row["var"], abs=0.006)
+        assert grp.share.sum() == pytest.approx(1.0)
