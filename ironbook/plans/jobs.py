@@ -31,18 +31,22 @@ def clean_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
 # Cleaning and quarantine ------------------------------------------------------------
 
 def clean_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid positions, typed, trimmed, in signed metric tons with their maturity month."""
     return cleaning.clean_positions(read_raw_positions(spark, base_dir))
 
 
 def quarantine_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged position rows that fail validation, unchanged, with the first reason."""
     return cleaning.quarantine_positions(read_raw_positions(spark, base_dir))
 
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One quote per contract and quote date (latest receipt), in USD per metric ton."""
     return cleaning.clean_prices(read_raw_prices(spark, base_dir))
 
 
 def quarantine_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged quote rows dropped for an unusable date or key, with the first reason."""
     return cleaning.quarantine_prices(read_raw_prices(spark, base_dir))
 
 
@@ -56,98 +60,119 @@ def prepare_inputs(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 # Pricing ------------------------------------------------------------------------------
 
 def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each instrument's latest per-ton quote, its date, and the date of its latest row."""
     return pricing.latest_prices(clean_prices(spark, base_dir))
 
 
 def mark_to_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every position at its instrument's latest quote, with signed and gross value."""
     return pricing.mark_to_market(*clean_inputs(spark, base_dir))
 
 
 def latest_price_exact_maturity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every position at the latest quote of its exact contract day, in the quote's unit."""
     return pricing.latest_price_exact_maturity(*clean_inputs(spark, base_dir))
 
 
 def positions_priced_on_date(spark: SparkSession, base_dir: str, on: str = "2025-06-30") -> DataFrame:
+    """Every position priced on one date only; no fallback to earlier quotes."""
     return pricing.positions_priced_on_date(*clean_inputs(spark, base_dir), on=on)
 
 
 def unpriced_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions whose instrument was never quoted: left out of parametric VaR."""
     return pricing.unpriced_positions(*clean_inputs(spark, base_dir))
 
 
 def held_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quote history of instruments the book holds."""
     return pricing.held_price_history(*clean_inputs(spark, base_dir))
 
 
 def duplicate_price_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instrument dates quoted more than once, and whether the book holds them."""
     positions, prices = clean_inputs(spark, base_dir)
     return pricing.duplicate_price_keys(prices, positions)
 
 
 def instrument_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every quoted instrument with its label, history span, counts and holding flag."""
     positions, prices = clean_inputs(spark, base_dir)
     return pricing.instrument_catalog(prices, positions)
 
 
 def stale_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions marked at a quote older than the newest quote date, and by how many days."""
     return pricing.stale_marks(*clean_inputs(spark, base_dir))
 
 
 # Quality ------------------------------------------------------------------------------
 
 def flag_price_outliers(spark: SparkSession, base_dir: str, threshold: float = 4.0) -> DataFrame:
+    """z-score of every quote within its instrument; flags beyond the threshold."""
     return quality.flag_price_outliers(clean_prices(spark, base_dir), threshold)
 
 
 def outlier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged quotes per instrument."""
     return quality.outlier_counts(quality.flag_price_outliers(clean_prices(spark, base_dir)))
 
 
 def price_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per instrument: raw, clean, NULL, superseded, late, outlier and doubled-date counts."""
     raw = read_raw_prices(spark, base_dir)
     return quality.price_quality_report(raw, cleaning.clean_prices(raw))
 
 
 def late_quote_report(spark: SparkSession, base_dir: str, allowed_days: int = 1) -> DataFrame:
+    """Quote rows received more than the allowed days after their date, and whether superseded."""
     raw = read_raw_prices(spark, base_dir)
     return quality.late_quote_report(raw, cleaning.clean_prices(raw), allowed_days)
 
 
 def position_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per book: valid rows, failures by reason, repeats and unusual unit or side labels."""
     return quality.position_quality_report(read_raw_positions(spark, base_dir))
 
 
 # Portfolios and exposure ------------------------------------------------------------------
 
 def level_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members of every breakdown level with their position counts."""
     return portfolio.level_members(clean_positions(spark, base_dir))
 
 
 def approx_level_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimate of distinct members per position column."""
     return portfolio.approx_level_cardinality(clean_positions(spark, base_dir))
 
 
 def net_exposure_by_instrument(spark: SparkSession, base_dir: str,
                                levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Long, short and net tons per portfolio and instrument, valued at latest quotes."""
     positions, prices = clean_inputs(spark, base_dir)
     return portfolio.net_exposure_by_instrument(netted(positions, levels), prices)
 
 
 def gross_value_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Gross market value per portfolio, with priced and unpriced row counts."""
     positions, prices = clean_inputs(spark, base_dir)
     return portfolio.gross_value_by_level(netted(positions, levels), prices)
 
 
 def asset_weights_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Signed exposure weight per portfolio and instrument, as parametric VaR uses it."""
     positions, prices = clean_inputs(spark, base_dir)
     return portfolio.asset_weights(netted(positions, levels), prices)
 
 
 def maturity_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net tons per metal and maturity month, split by exchange."""
     return portfolio.maturity_ladder(clean_positions(spark, base_dir))
 
 
 def book_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business lines written in each book file, with each one's share of the book."""
     return portfolio.book_line_reconciliation(clean_positions(spark, base_dir))
 
 
@@ -155,52 +180,62 @@ def book_line_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_price_counts(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                          lookback_days: int = 365) -> DataFrame:
+    """Per portfolio and window date: position rows without a quote that day."""
     positions, prices = clean_inputs(spark, base_dir)
     return historical.missing_price_counts(netted(positions, levels), prices, lookback_days)
 
 
 def portfolio_value_series(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                            lookback_days: int = 365) -> DataFrame:
+    """Value of today's holdings on every fully priced window date."""
     positions, prices = clean_inputs(spark, base_dir)
     return historical.value_series(netted(positions, levels), prices, lookback_days)
 
 
 def daily_pnl_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                        lookback_days: int = 365) -> DataFrame:
+    """P&L between consecutive fully priced dates of each portfolio."""
     return historical.daily_pnl(portfolio_value_series(spark, base_dir, levels, lookback_days))
 
 
 def worst_pnl_days(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k largest losses of each portfolio's window."""
     return historical.worst_pnl_days(daily_pnl_by_level(spark, base_dir), k)
 
 
 def portfolio_pct_returns(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Percentage change of each portfolio's value between consecutive kept dates."""
     series = portfolio_value_series(spark, base_dir, levels)
     return historical.pct_returns(series).select("level", "member", "price_date", "ret")
 
 
 def historical_var_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                             confidence: float = 0.99, lookback_days: int = 365) -> DataFrame:
+    """One-day historical VaR for the total and every member of each level."""
     positions, prices = clean_inputs(spark, base_dir)
     return analysis.var_analysis(positions, prices, method="historical", levels=levels,
                                  confidence=confidence, lookback_days=lookback_days)
 
 
 def historical_var_pct(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Historical VaR from the quantile of percentage returns times the latest value."""
     positions, prices = clean_inputs(spark, base_dir)
     return historical.historical_var_pct(netted(positions, levels), prices)
 
 
 def approx_historical_var(spark: SparkSession, base_dir: str, levels: Sequence[str] = EVERY_TEXT_LEVEL) -> DataFrame:
+    """Historical VaR with a sketch quantile, for very wide breakdowns."""
     positions, prices = clean_inputs(spark, base_dir)
     return historical.approx_historical_var(netted(positions, levels), prices)
 
 
 def approx_pnl_quantiles(spark: SparkSession, base_dir: str, levels: Sequence[str] = EVERY_TEXT_LEVEL) -> DataFrame:
+    """Sketch P&L quantiles per portfolio at tail and central levels."""
     return historical.approx_pnl_quantiles(daily_pnl_by_level(spark, base_dir, levels))
 
 
 def rolling_historical_var(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Historical VaR as of every past quote date with a full lookback behind it."""
     positions, prices = clean_inputs(spark, base_dir)
     return historical.rolling_historical_var(netted(positions, levels), prices)
 
@@ -209,43 +244,51 @@ def rolling_historical_var(spark: SparkSession, base_dir: str, levels: Sequence[
 
 def parametric_var_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
                             confidence: float = 0.99, lookback_days: int = 365, horizon_days: int = 1) -> DataFrame:
+    """Variance-covariance VaR at latest exposures, scaled to the holding period."""
     positions, prices = clean_inputs(spark, base_dir)
     return analysis.var_analysis(positions, prices, method="parametric", levels=levels, confidence=confidence,
                                  lookback_days=lookback_days, horizon_days=horizon_days)
 
 
 def filled_return_panel(spark: SparkSession, base_dir: str, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
+    """Each portfolio's forward-filled price panel and daily returns."""
     positions, prices = clean_inputs(spark, base_dir)
     return parametric.filled_return_panel(netted(positions, levels), prices)
 
 
 def return_covariance(spark: SparkSession, base_dir: str, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
+    """Sample covariance of instrument returns per portfolio, in long form."""
     return parametric.return_covariance(filled_return_panel(spark, base_dir, levels))
 
 
 def parametric_var_matrix_form(spark: SparkSession, base_dir: str, levels: Sequence[str] = (TOTAL,)) -> DataFrame:
+    """Parametric VaR through the explicit covariance matrix and aligned weights."""
     positions, prices = clean_inputs(spark, base_dir)
     return parametric.parametric_var_matrix_form(netted(positions, levels), prices)
 
 
 def parametric_history_summary(spark: SparkSession, base_dir: str,
                                levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Anchor, return span and used or ignored instruments behind parametric VaR."""
     positions, prices = clean_inputs(spark, base_dir)
     return parametric.parametric_history_summary(netted(positions, levels), prices)
 
 
 def var_contributions(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """Each instrument's contribution to its portfolio's parametric VaR."""
     positions, prices = clean_inputs(spark, base_dir)
     return parametric.var_contributions(netted(positions, levels), prices)
 
 
 def price_panel_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quote history as a date-by-instrument matrix."""
     return parametric.price_panel_wide(clean_prices(spark, base_dir))
 
 
 # Runs ----------------------------------------------------------------------------------------------
 
 def var_analysis(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """Historical or parametric VaR with keyword parameters, as one tidy table."""
     positions, prices = clean_inputs(spark, base_dir)
     return analysis.var_analysis(positions, prices, **params)
 
@@ -275,22 +318,27 @@ def daily_var_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def validate_var_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored VaR requests, normalised, with defaults and a status each."""
     return requests.validate_var_requests(read_var_requests(spark, base_dir))
 
 
 def var_request_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored VaR request run once, results kept per request; a rerun skips finished ones."""
     positions, prices = clean_inputs(spark, base_dir)
     out_dir = out_dir or output_dir(spark, "var_request_batch", base_dir)
     return requests.run_request_batch(spark, positions, prices, read_var_requests(spark, base_dir), out_dir)
 
 
 def var_by_every_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both methods for every member of every position column."""
     return analysis.var_by_every_column(*clean_inputs(spark, base_dir))
 
 
 def var_parameter_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """VaR for every method, confidence and lookback combination."""
     return analysis.var_parameter_grid(*clean_inputs(spark, base_dir))
 
 
 def var_method_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Historical and parametric VaR side by side per portfolio."""
     return analysis.var_method_comparison(*clean_inputs(spark, base_dir))
