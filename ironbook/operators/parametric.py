@@ -98,27 +98,38 @@ def _doubled(history: DataFrame) -> DataFrame:
     return history.where(F.col("n_rows") >= 2).select(*PORTFOLIO).distinct().withColumn("duplicate", F.lit(True))
 
 
-def parametric_var(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99, lookback_days: int = 365,
-                   horizon_days: int = 1) -> DataFrame:
-    """Variance-covariance VaR per portfolio, rounded to cents and scaled by sqrt(horizon)."""
+def _weighted_returns(held: DataFrame, prices: DataFrame, lookback_days: int):
+    """Shared steps of parametric VaR: totals, weighted panel rows, per-portfolio statistics and flags.
+
+    Returns (totals, weighted, port, assembled): ``weighted`` holds each
+    instrument's return with its weight on return dates, ``port`` the weighted
+    portfolio return per date, and ``assembled`` one row per portfolio with
+    everything the status and VaR need.
+    """
     history = materialize(portfolio_history(held, prices, lookback_days))
     panel = filled_panel(history)
     priced = priced_holdings(held, prices)
     totals = exposure_totals(held, priced=priced)
     weights = asset_weights(held, priced=priced, totals=totals).select(*PORTFOLIO, *INSTRUMENT, "weight")
-    weighted = join_portfolio(panel, weights, "left", list(INSTRUMENT))
-    daily = weighted.where(F.col("prev_price").isNotNull()).groupBy(*PORTFOLIO, "price_date").agg(
+    weighted = join_portfolio(panel.where(F.col("prev_price").isNotNull()), weights, "left", list(INSTRUMENT))
+    port = weighted.groupBy(*PORTFOLIO, "price_date").agg(
         F.sum(F.col("weight") * F.col("ret")).alias("port_ret"),
         F.max(F.when(F.col("prev_price") == 0, F.lit(1)).otherwise(F.lit(0))).alias("zero_prev"),
     )
-    stats = daily.groupBy(*PORTFOLIO).agg(
+    stats = port.groupBy(*PORTFOLIO).agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.stddev_samp("port_ret").alias("sigma"),
         F.max("zero_prev").alias("zero_price"),
     )
-    out = join_portfolio(totals, stats, "left")
-    out = join_portfolio(out, _doubled(history), "left")
-    return _parametric_result(out, confidence, lookback_days, horizon_days)
+    assembled = join_portfolio(join_portfolio(totals, stats, "left"), _doubled(history), "left")
+    return totals, weighted, port, assembled
+
+
+def parametric_var(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99, lookback_days: int = 365,
+                   horizon_days: int = 1) -> DataFrame:
+    """Variance-covariance VaR per portfolio, rounded to cents and scaled by sqrt(horizon)."""
+    _, _, _, assembled = _weighted_returns(held, prices, lookback_days)
+    return _parametric_result(assembled, confidence, lookback_days, horizon_days)
 
 
 def _parametric_result(out: DataFrame, confidence: float, lookback_days: int, horizon_days: int) -> DataFrame:
@@ -262,27 +273,19 @@ def var_contributions(held: DataFrame, prices: DataFrame, *, confidence: float =
     Portfolios whose parametric status is not ``ok`` have no rows.
     """
     z = z_score(confidence)
-    history = materialize(portfolio_history(held, prices, lookback_days))
-    panel = filled_panel(history).where(F.col("prev_price").isNotNull())
-    priced = priced_holdings(held, prices)
-    totals = exposure_totals(held, priced=priced)
-    weights = asset_weights(held, priced=priced, totals=totals).select(*PORTFOLIO, *INSTRUMENT, "weight")
-    weighted = join_portfolio(panel, weights, "left", list(INSTRUMENT))
-    port = weighted.groupBy(*PORTFOLIO, "price_date").agg(F.sum(F.col("weight") * F.col("ret")).alias("port_ret"))
-    sigma = port.groupBy(*PORTFOLIO).agg(F.stddev_samp("port_ret").alias("sigma"))
-    paired = join_portfolio(weighted, port, "inner", ["price_date"])
+    _, weighted, port, assembled = _weighted_returns(held, prices, lookback_days)
+    ok = _parametric_result(assembled, confidence, lookback_days, 1).where(F.col("status") == "ok")
+    scale = join_portfolio(assembled.select(*PORTFOLIO, "gross_value", "sigma"), ok.select(*PORTFOLIO))
+    paired = join_portfolio(weighted, port.select(*PORTFOLIO, "price_date", "port_ret"), "inner", ["price_date"])
     cov = paired.groupBy(*PORTFOLIO, *INSTRUMENT).agg(
         F.first("weight").alias("weight"), F.covar_samp("ret", "port_ret").alias("cov_with_portfolio"))
-    ok = parametric_var(held, prices, confidence=confidence, lookback_days=lookback_days).where(
-        F.col("status") == "ok").select(*PORTFOLIO)
-    out = join_portfolio(join_portfolio(join_portfolio(cov, sigma), totals.select(*PORTFOLIO, "gross_value")), ok)
+    out = join_portfolio(cov, scale)
     contribution = F.col("gross_value") * F.lit(z) * F.col("weight") * F.col("cov_with_portfolio") / F.col("sigma")
     out = out.withColumn("contribution", contribution)
     total = F.sum("contribution").over(Window.partitionBy(*PORTFOLIO))
     return out.select(*PORTFOLIO, *INSTRUMENT, "weight", "contribution",
                       F.when(total != 0, F.col("contribution") / total).alias("share"))
 
-
 # Reference SQL (DuckDB) for the parametric path: latest marks, weights, the
 # per-portfolio filled panel, and the sample deviation of the weighted return.
 
