@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ironbook.functions.sqltext import with_views
 from ironbook.operators import cleaning
-from ironbook.operators.cleaning import RAW_POSITION_COLUMNS, RAW_PRICE_COLUMNS
+from ironbook.operators.cleaning import POSITION_VIEWS, PRICE_VIEWS, RAW_POSITION_COLUMNS, RAW_PRICE_COLUMNS
 from ironbook.sources.tables import read_raw_positions, read_raw_prices
 
 # Header names of the delivered files, after trimming, and the staged column each maps to.
@@ -204,3 +205,14 @@ def stage_counts(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.unionByName(superseded)
+
+
+# Reference SQL (DuckDB): rows per table and stage of the prepared inputs.
+PREPARE_INPUTS_SQL = with_views(*POSITION_VIEWS, *PRICE_VIEWS) + """
+SELECT 'positions' AS "table", 'raw' AS stage, count(*) AS rows FROM raw_positions
+UNION ALL SELECT 'positions', 'clean', count(*) FROM clean_positions
+UNION ALL SELECT 'positions', 'quarantine', count(*) FROM checked_positions WHERE reason IS NOT NULL
+UNION ALL SELECT 'prices', 'raw', count(*) FROM raw_prices
+UNION ALL SELECT 'prices', 'clean', count(*) FROM clean_prices
+UNION ALL SELECT 'prices', 'quarantine', count(*) FROM checked_prices WHERE reason IS NOT NULL
+UNION ALL SELECT 'prices', 'superseded', (SELECT count(*) FROM valid_prices) - (SELECT count(*) FROM clean_prices)"""
