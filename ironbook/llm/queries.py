@@ -6,14 +6,18 @@ Every query is a function of (spark, base_dir) that reads ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironbook.llm import quality, toxicity
+from ironbook.llm import bpe, embedding_dedup, quality, simhash, source_mixing, token_counts, toxicity
 from ironbook.session import ensure_checkpoint_dir
 
 #: A document is flagged as toxic from this probability on.
 TOXIC_FROM = 0.7
+#: Texts of more tokens don't fit the context of the models that are trained on them.
+TOKEN_LIMIT = 512
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -21,6 +25,11 @@ def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{table}.parquet")
 
 
+def byte_bpe() -> str:
+    """The tokenizer file, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def held_out() -> Column:
     """True for the third of the documents whose labels no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -42,3 +51,36 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.score(statistics, model).select(
         "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of the token ids of every document, and of the text that they decode to."""
+    encoded = bpe.encode(read(spark, base_dir, "documents"), byte_bpe(), keep=["doc_id"])
+    return bpe.decode(encoded, byte_bpe()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds the token limit."""
+    counted = token_counts.count_tokens(read(spark, base_dir, "documents"), byte_bpe())
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group of near duplicates within 4 bits."""
+    found = simhash.near_duplicates(read(spark, base_dir, "documents"), shingle_words=4, radius=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding with the number of others at a cosine of 0.95 or more, and the group they form."""
+    found = embedding_dedup.near_duplicates(read(spark, base_dir, "embeddings"), threshold=0.95)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    sizes, sources = source_mixing.plan_mix(read(spark, base_dir, "documents"))
+    return source_mixing.times_taken(sizes, sources).select(
+        "row.doc_id", "row.size", "source_size", "target", (F.col("row.size") * F.col("times")).alias("taken"))

@@ -105,7 +105,7 @@ def _calibration(margin: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return max(float(fitted[0]), 0.1), float(fitted[1])
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 12000, min_share: float = 0.001,
+def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 9000, min_share: float = 0.001,
         learner: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of ``documents`` (doc_id, text).
 
