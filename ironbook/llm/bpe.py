@@ -107,7 +107,7 @@ def encode_long(definition: str, text: str) -> list[int]:
             if b - a > PART:
                 ids += _ids(definition, [text[run:a]])[0] + _unsplit(definition, text[a:b])
                 run = b
-        ids += _ids(definition, [text[run:start]])[0] + [added[content]] * bool(content)
+        ids += _ids(definition, [text[run:start]])[0] + ([added[content]] if content else [])
         text = text[start + len(content):]
     return ids
 

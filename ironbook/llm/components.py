@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds that grows with the logarithm of their length. Links with a null
     end, and links of a node to itself, are ignored.
     """
-    links = links.select("a", "b").where("a != b")
+    links = links.select("a", "b").where("a != b").checkpoint()
     rounds = []
     for k in count():
         def order(node, k=k):

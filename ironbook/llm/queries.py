@@ -7,11 +7,13 @@ Every query is a function of (spark, base_dir) that reads ``documents``,
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironbook.llm import bpe, embedding_dedup, quality, simhash, source_mixing, token_counts, toxicity
+from ironbook.llm import (bpe, embedding_dedup, exact_dedup, line_dedup, quality, secret_scan, simhash, source_mixing,
+                          token_counts, toxicity)
 from ironbook.session import ensure_checkpoint_dir
 
 #: A document is flagged as toxic from this probability on.
@@ -84,3 +86,31 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes, sources = source_mixing.plan_mix(read(spark, base_dir, "documents"))
     return source_mixing.times_taken(sizes, sources).select(
         "row.doc_id", "row.size", "source_size", "target", (F.col("row.size") * F.col("times")).alias("taken"))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document, and a digest of those that the fixed patterns find."""
+    found = secret_scan.find_secrets(read(spark, base_dir, "documents"))
+    names = F.array(*[F.lit(x) for x in secret_scan.KINDS])
+    learned = secret_scan.KINDS.index("learned")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", *[number(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.KINDS)],
+        F.sha2(listed(F.filter("found", lambda x: x["kind"] != learned)), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the one that stays of all with its text, after runs of white space became single spaces."""
+    documents = read(spark, base_dir, "documents")
+    return exact_dedup.mark_duplicates(documents, f"{ensure_checkpoint_dir(spark)}/text-index-{uuid.uuid4().hex}")
+
+
+def unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read(spark, base_dir, "documents")).select("doc_id", "text")

@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ironbook.functions.joins import broadcast_if_few
+
 #: A word is a run of other characters than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of the shuffled order of a source, and of the finish times.
 _RANGES = 4096
 #: A source is taken at most so many times.
 PASSES = 2
-#: Up to so many sources are broadcast.
-_BROADCAST_ROWS = 100_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -110,12 +110,10 @@ def times_taken(rows: DataFrame, sources: DataFrame) -> DataFrame:
     Every source is one row, so they go to all tasks while they are few, and
     are joined by source otherwise. Rows that repeat a doc_id are taken alike.
     """
-    if sources.count() <= _BROADCAST_ROWS:
-        sources = F.broadcast(sources)
     row = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
     place = F.struct(F.xxhash64(F.lit("mix"), "row.doc_id").alias("order"), F.col("row.doc_id").alias("doc_id"))
     times = F.coalesce(F.size(F.filter("ends", lambda end: place <= end)), F.lit(0))
-    return (row.join(sources, F.col("row.source").eqNullSafe(F.col("source")))
+    return (row.join(broadcast_if_few(sources), F.col("row.source").eqNullSafe(F.col("source")))
             .select("row", "source_size", "target", F.when(F.col("ends").isNull(), 0).otherwise(times).alias("times")))
 
 

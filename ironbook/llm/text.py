@@ -79,7 +79,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2^64, at least n of each."""
     global _UP, _DOWN
     if len(_UP) < n:
@@ -100,7 +100,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + _STRETCH, "right")))
         low, high = int(starts[i]), int(ends[j - 1])
-        up, down = _powers(max(high - low, _STRETCH))
+        up, down = powers(max(high - low, _STRETCH))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * up[:high - low], out=sums[1:])
         a, b = starts[i:j] - low, ends[i:j] - low

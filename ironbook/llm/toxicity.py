@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironbook.llm.calibration import calibrate, sigmoid
 from ironbook.llm.text import mix, slices, span_hashes, utf8, words
 
 _BYTES = np.arange(256)
@@ -85,26 +86,13 @@ class Ftrl:
         for _ in range(self.epochs):
             for at, label in zip(rows, target):
                 w = weights(at)
-                gradient = _sigmoid(w.sum()) - label
+                gradient = sigmoid(w.sum()) - label
                 root = np.sqrt(n[at])
                 n[at] += gradient ** 2
                 z[at] += gradient - (np.sqrt(n[at]) - root) / self.alpha * w
         return weights(np.arange(size))
 
 
-def _calibration(margin: np.ndarray, target: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn margins of unseen rows into log-odds (Platt's method, by Newton steps)."""
-    positive = target.sum()
-    aim = np.where(target > 0, (positive + 1) / (positive + 2), 1 / (len(target) - positive + 2))
-    x, fitted = np.column_stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
-    for _ in range(50):
-        p = _sigmoid(x @ fitted)
-        slope = x.T @ (aim - p) - 1e-3 * (fitted - [1, 0])
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), slope)
-        fitted = fitted + np.clip(step, -1, 1)
-    return max(float(fitted[0]), 0.1), float(fitted[1])
-
-
 def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 9000, min_share: float = 0.001,
         learner: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of ``documents`` (doc_id, text).
@@ -138,16 +126,12 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 9000, min_share
     for half in (0, 1):
         w = learner.learn(known[half::2], target[half::2], len(features) + 1)
         margin[1 - half::2] = [w[at].sum() for at in known[1 - half::2]]
-    slope, offset = _calibration(margin, target)
+    slope, offset = calibrate(margin, target)
     w = learner.learn(known, target, len(features) + 1)
     left = np.flatnonzero(w[1:])
     return ToxicityModel(features[left], slope * w[1:][left], slope * float(w[0]) + offset)
 
 
-def _sigmoid(x):
-    return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
-
-
 def _scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[model.features >> np.uint32(32 - _FILTER_BITS)] = True
@@ -158,7 +142,7 @@ def _scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
         exact = model.features[np.minimum(at, len(model.features) - 1)] == features[hit] if len(hit) else hit > 0
         keys.append(document[hit][exact] * len(model.features) + at[exact])
     document, feature = np.divmod(np.unique(np.concatenate(keys)), max(1, len(model.features)))
-    return _sigmoid(model.bias + np.bincount(document, model.weights[feature], len(texts)))
+    return sigmoid(model.bias + np.bincount(document, model.weights[feature], len(texts)))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
