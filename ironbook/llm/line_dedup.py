@@ -65,41 +65,57 @@ def _lines(texts: pa.Array, min_words: int, kind: int = 0) -> Lines:
     return Lines(document, number, starts, ends, sums).take(np.flatnonzero(ends - starts >= min_words))
 
 
-def _halves(lines: Lines) -> list[np.ndarray]:
-    """Hashes of which two near lines share one at least.
+def _halves(lines: Lines) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(half, value) six times: near lines share a half under which they have different values.
 
-    If the shorter of them has n words, the part before the edit or the part
-    after it has n // 2 or more. A line can be the shorter or the longer one.
+    If the shorter of two near lines has n words, the n // 2 words before the
+    edit or those after it are the same in both. A line meets others as one of
+    equal length, where the value is the line itself, or as the shorter or the
+    longer one, where it is 0 or 1. Each time the first half comes first.
     """
     size, out = lines.ends - lines.starts, []
-    for n in (size, size - 1):
-        tag = n.astype(np.uint64) * np.uint64(2)
-        out.append(mix(lines.value(lines.starts, lines.starts + n // 2) + tag * _TAG))
-        out.append(mix(lines.value(lines.ends - n // 2, lines.ends) + (tag + np.uint64(1)) * _TAG))
+    for n, between, value in ((size, 0, lines.value(lines.starts, lines.ends)), (size, 1, 0), (size - 1, 1, 1)):
+        tag = (n * 4 + between * 2).astype(np.uint64)
+        value = np.broadcast_to(np.asarray(value, np.uint64), size.shape)
+        out.append((mix(lines.value(lines.starts, lines.starts + n // 2) + tag * _TAG), value))
+        out.append((mix(lines.value(lines.ends - n // 2, lines.ends) + (tag + np.uint64(1)) * _TAG), value))
     return out
 
 
-def _neighbourhood(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """(line, key) for each word left out and each place where one may be missing."""
+def _neighbourhood(lines: Lines, shared: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) for each word left out and each place where one may be missing.
+
+    ``shared`` tells for each of the line's halves whether another line has it,
+    which leaves out the places where no edit can lead to another line.
+    """
+    def places(number):
+        line = np.repeat(np.arange(len(number)), number)
+        return line, np.arange(len(line)) - np.repeat(np.cumsum(number) - number, number)
+
+    def reachable(line, place, middle, first, last):
+        return np.where(place >= middle[line], shared[first][line], shared[last][line])
+
     size = lines.ends - lines.starts
-    line = np.repeat(np.arange(len(size)), size)
+    line, place = places(size)
+    left_out = reachable(line, place, size // 2, 0, 1) | reachable(line, place, (size - 1) // 2, 4, 5)
+    line, place = line[left_out], place[left_out]
     a, b = lines.starts[line], lines.ends[line]
-    place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
     without = lines.value(a, a + place) + lines.value(a + place + 1, b) * powers(len(lines.sums))[0][place]
-    gap_line = np.repeat(np.arange(len(size)), size + 1)
-    gap_place = np.arange(len(gap_line)) - np.repeat(np.cumsum(size + 1) - size - 1, size + 1)
+    gap_line, gap = places(size + 1)
+    missing = reachable(gap_line, gap, size // 2, 2, 3)
+    gap_line, gap = gap_line[missing], gap[missing]
     whole = lines.value(lines.starts, lines.ends)[gap_line]
     return (np.concatenate([line, gap_line]),
-            mix(np.concatenate([without, whole]) + (np.concatenate([place, gap_place]) + 1).astype(np.uint64) * _TAG))
+            mix(np.concatenate([without, whole]) + (np.concatenate([place, gap]) + 1).astype(np.uint64) * _TAG))
 
 
 def _half_rows(near_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = _lines(batch.column("text"), near_words)
-            keys, first = np.unique(lines.value(lines.starts, lines.ends), return_index=True)
-            for half in _halves(lines.take(first)):
-                yield pa.RecordBatch.from_arrays([pa.array(half.view(np.int64)), pa.array(keys.view(np.int64))], ["half", "key"])
+            first = np.unique(lines.value(lines.starts, lines.ends), return_index=True)[1]
+            for half, value in _halves(lines.take(first)):
+                yield pa.RecordBatch.from_arrays([pa.array(half.view(np.int64)), pa.array(value.astype(np.int64))], ["half", "value"])
 
     return run
 
@@ -107,8 +123,8 @@ def _half_rows(near_words: int):
 def _shared_halves(texts: DataFrame, near_words: int) -> np.ndarray:
     """The bit map of the halves that different lines share."""
     place = F.shiftrightunsigned("half", 64 - _MAP_BITS)
-    rows = (texts.select("text").mapInArrow(_half_rows(near_words), "half long, key long")
-            .groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
+    rows = (texts.select("text").mapInArrow(_half_rows(near_words), "half long, value long")
+            .groupBy("half").agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a != b")
             .select(F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(half, {64 - _MAP_BITS}) & 63 as int))").alias("bit"))
             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
     bits = np.zeros(1 << (_MAP_BITS - 6), np.int64)
@@ -135,14 +151,12 @@ def _key_rows(min_words: int, near_words: int, shared: np.ndarray):
             order = np.lexsort((lines.number, version, doc_id, key))
             first = order[np.diff(key[order], prepend=~key[order[:1]]) != 0]
             first = first[(lines.ends - lines.starts)[first] >= near_words]
-            near = np.zeros(len(first), bool)
-            for half in _halves(lines.take(first)):
-                place = half >> np.uint64(64 - _MAP_BITS)
-                near |= (shared[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-            first = first[near]
-            for some in np.array_split(first, len(first) // 5000 + 1):
-                line, key = _neighbourhood(lines.take(some))
-                yield rows(batch, lines, some[line], key, np.zeros_like(key), False)
+            places = [half >> np.uint64(64 - _MAP_BITS) for half, _ in _halves(lines.take(first))]
+            found = np.array([shared[x >> np.uint64(6)] >> (x & np.uint64(63)) & np.uint64(1) for x in places], bool)
+            near = np.flatnonzero(found.any(axis=0))
+            for some in np.array_split(near, len(near) // 5000 + 1):
+                line, key = _neighbourhood(lines.take(first[some]), found[:, some])
+                yield rows(batch, lines, first[some][line], key, np.zeros_like(key), False)
 
     return run
 
@@ -167,26 +181,27 @@ def _words(text: str) -> list[bytes]:
 def repeated_lines(documents: DataFrame, min_words: int = 5, near_words: int = 10) -> DataFrame:
     """(doc_id, version, line): the lines of ``documents`` (doc_id, version, text) that repeat an earlier one.
 
-    Lines are counted from 0 and ordered by doc_id, version and number. Lines
-    of ``min_words`` or more go if an earlier line has the same words, those of
+    Lines are counted from 0 and ordered by doc_id and number; ``version`` tells
+    apart the texts of rows that repeat a doc_id, whose lines of one number
+    don't count as repeats of each other. Lines of ``min_words`` or more go if an earlier line has the same words, those of
     ``near_words`` or more also if an earlier such line is one edit away.
     """
     texts = documents.select("doc_id", "version", "text").where("doc_id is not null")
     shared = _shared_halves(texts, near_words)
     keys = texts.mapInArrow(_key_rows(min_words, near_words, shared), f"key long, check long, exact boolean, {_ID}")
-    place = F.struct("doc_id", "version", "line")
-    firsts = (keys.groupBy("key", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first < last").drop("last").checkpoint())
+    place = F.struct("doc_id", "line")
+    firsts = (keys.groupBy("key", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n").checkpoint())
     later = (keys.join(broadcast_if_few(firsts), ["key", "check"]).where(place > F.col("first"))
              .groupBy("doc_id", "version", "line").agg(F.max("exact").alias("exact"), F.min("first").alias("first")).checkpoint())
     near = later.where("not exact").drop("exact")
 
     # The texts of the near lines and of the earlier ones, to compare the words themselves.
-    wanted = (near.select("doc_id", "version", "line").union(near.select("first.*")).groupBy("doc_id", "version")
+    wanted = (near.select("doc_id", "line").union(near.select("first.*")).groupBy("doc_id")
               .agg(F.collect_set("line").alias("lines")).checkpoint())
-    found = (texts.join(broadcast_if_few(wanted), ["doc_id", "version"])
+    found = (texts.join(broadcast_if_few(wanted), "doc_id")
              .select("doc_id", "version", F.explode("lines").alias("line"), F.split("text", "\n").alias("text"))
-             .select("doc_id", "version", "line", F.get("text", "line").alias("text")).distinct().checkpoint())
+             .select("doc_id", "version", "line", F.get("text", "line").alias("text")).dropna().distinct().checkpoint())
     pairs = (near.join(found, ["doc_id", "version", "line"])
              .join(found.select(place.alias("first"), F.col("text").alias("first_text")), "first"))
     verified = pairs.select("doc_id", "version", "line", "text", "first_text").mapInArrow(_verify, _ID)
@@ -198,8 +213,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 5, near_words: in
 
     The earliest line stays. A text whose lines all go becomes empty, and its
     row stays. Null texts, and rows without a doc_id, stay as they are. Rows
-    that repeat both doc_id and text are treated alike: their lines don't count
-    as repeats of each other.
+    that repeat a doc_id count as one document in another state: lines at the
+    same place don't count as repeats of each other.
     """
     columns = documents.columns
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))

@@ -28,12 +28,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Access keys and hexadecimal strings lie within such runs.
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Candidates, with the padding of base64; access keys and hexadecimal strings lie within them.
+_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 _CONTEXT = 20
 #: Characters that the network sees at once, and those in one of its patterns.
 _CHUNK, _WIDTH = 64, 5
+#: A space of the context, as the network sees it.
+_BLANK = 128 + 32
 _CANDIDATES = "array<struct<start:long,end:long,before:string,value:string,after:string,known:boolean>>"
 _SCHEMA = f"doc_id long, found array<struct<start:long,kind:int,end:long>>, candidates {_CANDIDATES}"
 
@@ -116,12 +118,16 @@ def _chunks(row: dict) -> np.ndarray:
     x = np.concatenate([numbers(row["before"].rjust(_CONTEXT), 128), numbers(row["value"], 0), numbers(row["after"], 128)])
     step = _CHUNK - _WIDTH + 1
     n = max(1, -(-(len(x) - _WIDTH + 1) // step))
-    x = np.pad(x, (0, n * step + _WIDTH - 1 - len(x)), constant_values=128)
+    x = np.pad(x, (0, n * step + _WIDTH - 1 - len(x)), constant_values=_BLANK)
     return np.lib.stride_tricks.sliding_window_view(x, _CHUNK)[::step]
 
 
 def _learn(rows: list[dict], target: np.ndarray, filters: int, epochs: int, rate: float) -> SecretModel:
-    """Train by Adam; a pattern learns where it matches best, in any chunk of the candidate."""
+    """Train by Adam; a pattern learns where it matches best, in any chunk of the candidate.
+
+    Half of the time the context is blanked out, so that the network also
+    knows keys by themselves, wherever they turn up.
+    """
     random = np.random.default_rng(0)
     model = [random.normal(0, 0.1, (_WIDTH, 256, filters)), np.zeros(filters), random.normal(0, 0.3, filters), np.zeros(1)]
     first, second, step = [np.zeros_like(x) for x in model], [np.zeros_like(x) for x in model], 0
@@ -130,7 +136,9 @@ def _learn(rows: list[dict], target: np.ndarray, filters: int, epochs: int, rate
     for _ in range(epochs):
         order = random.permutation(len(rows))
         for some in np.array_split(order, -(-len(order) // 64)):
-            chunks, starts = np.concatenate([parts[i] for i in some]), np.cumsum([0, *(len(parts[i]) for i in some)])
+            blank = random.random(len(some)) < 0.5
+            chunks = np.concatenate([np.where((parts[i] >= 128) & x, _BLANK, parts[i]) for i, x in zip(some, blank)])
+            starts = np.cumsum([0, *(len(parts[i]) for i in some)])
             match = SecretModel(*model[:3], 0)._match(chunks)
             where = [divmod(match[a:b].reshape(-1, filters).argmax(axis=0), match.shape[1]) for a, b in zip(starts, starts[1:])]
             chunk, place = (np.array([w[k] for w in where]) for k in (0, 1))
