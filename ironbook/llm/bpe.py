@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ironbook.llm.text import slices
 from ironbook.llm.vocabulary import CHUNK, load, spans, tokenizer
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 #: Unsplit text of more characters is encoded in parts of at most so many.
 PART = 1024
 #: Tokens on each side of a join in its first window.
@@ -157,11 +157,11 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] | None =
     The columns named in ``keep`` stay, by default all; one named decoded is
     replaced.
     """
-    definition = load(tokenizer_path)
+    # The bytes of all tokens are a few hundred KB, so the tasks need no tokenizer.
+    data, offsets = _token_bytes(load(tokenizer_path))
     kept = [c for c in (encoded.columns if keep is None else keep) if c != "decoded"]
 
     def run(batches):
-        data, offsets = _token_bytes(definition)
         for part in slices(batches, "ids", _SLICE_BYTES):
             texts = [_gather(data, offsets, np.frombuffer(x or b"", "<u4").astype(np.int64))[0].tobytes()
                      .decode("utf-8", "replace") for x in part.column("ids").to_pylist()]

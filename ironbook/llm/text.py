@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about so many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Word hashes are computed over stretches of about so many bytes.
 _STRETCH = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -48,6 +48,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # Python workers outlive their tasks, and needn't hold on to what these used.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

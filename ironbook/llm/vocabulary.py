@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from ironbook.llm.text import utf8
 
 #: So many texts go to the tokenizer at once.
-CHUNK = 20000
+CHUNK = 5000
 #: Lead bytes of U+0080..00BF and U+1000..3FFF, which hold all white space beyond ASCII.
 _MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -36,6 +37,8 @@ def load(path: str) -> str:
 
 @lru_cache(maxsize=2)
 def tokenizer(definition: str) -> Tokenizer:
+    # A task has one core; a second thread helps with the parts of very long texts.
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     made = Tokenizer.from_str(definition)
     made.no_truncation()
     made.no_padding()
