@@ -18,6 +18,9 @@ DATE_FORMATS = (
     ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
 )
 
+# Day-first dates, zero-padded or not, for files that use them throughout.
+DAY_FIRST = (("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),)
+
 # A plain decimal number once thousands separators are removed.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 

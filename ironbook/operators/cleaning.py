@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ironbook.functions.parsing import (
+    DATE_FORMATS,
     clean_text,
     month_start,
     parse_date,
@@ -48,30 +49,19 @@ POSITION_REASONS = ("bad_maturity", "bad_volume", "no_metal", "no_exchange")
 PRICE_REASONS = ("bad_price_date", "bad_maturity", "no_metal", "no_exchange")
 
 
-# Type maps of the staged tables: column -> logical type ("date", "float" or "str").
-POSITION_TYPES = {
-    "maturity": "date", "contract_type": "str", "business_line": "str", "strategy": "str", "metal": "str",
-    "exchange": "str", "currency": "str", "long_short": "str", "volume": "float", "unit": "str",
-    "source_book": "str",
-}
-PRICE_TYPES = {
-    "price_date": "date", "maturity": "date", "quote_value": "float", "metal": "str", "exchange": "str",
-    "unit": "str",
-}
+def coerce_columns(df: DataFrame, types: dict[str, str],
+                   date_formats: tuple[tuple[str, str], ...] = DATE_FORMATS) -> DataFrame:
+    """Type the text columns of a file in any layout, by Spark type: ``date``, ``double`` or ``string``.
 
-
-def coerce_columns(df: DataFrame, type_map: dict[str, str]) -> DataFrame:
-    """Type text columns by a map of logical types; absent columns are skipped, others pass through.
-
-    ``date`` parses with the accepted layouts, ``float`` reads a decimal number
-    (thousands separators ignored), ``str`` trims white space; anything that
-    does not parse becomes NULL. One projection, no shuffle.
+    Dates are read with the given layouts only, numbers lose their thousands
+    separators, and text is trimmed; what can't be read becomes NULL. Columns
+    that the file lacks are skipped, columns without a type pass through.
     """
-    coercers = {"date": parse_date, "float": parse_decimal, "str": clean_text}
-    unknown = {t for t in type_map.values() if t not in coercers}
+    readers = {"date": lambda c: parse_date(c, date_formats), "double": parse_decimal, "string": clean_text}
+    unknown = set(types.values()) - set(readers)
     if unknown:
-        raise ValueError(f"unknown logical types: {sorted(unknown)}")
-    return df.withColumns({c: coercers[t](c) for c, t in type_map.items() if c in df.columns})
+        raise ValueError(f"can't read text as {sorted(unknown)}")
+    return df.withColumns({c: readers[t](c) for c, t in types.items() if c in df.columns})
 
 
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -111,12 +101,13 @@ def typed_positions(raw: DataFrame) -> DataFrame:
     ]))
 
 
-def clean_positions(raw: DataFrame, *, unit_factors: dict[str, float] | None = None) -> DataFrame:
+def clean_positions(raw: DataFrame, *, unit_factors: dict[str, float] | None = None,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid positions, typed and normalised to signed metric tons.
 
     Repeated rows are real second positions and are kept. Volumes in ``LB``
     convert to tons; every other unit counts as tons. Only a side of exactly
-    ``L`` is long.
+    ``L`` is long. Further columns named in ``keep`` pass through unchanged.
     """
     typed = typed_positions(raw).where(F.col("reason").isNull())
     out = typed.select(
@@ -127,13 +118,13 @@ def clean_positions(raw: DataFrame, *, unit_factors: dict[str, float] | None = N
         *[clean_text(c).alias(c) for c in ("currency", "long_short")],
         F.col("t_volume").alias("volume"),
         clean_text("unit").alias("unit"),
-        clean_text("source_book").alias("source_book"),
+        clean_text("source_book").alias("source_book"), *keep,
     )
     out = out.withColumn("mt_volume", F.col("volume") * tons_factor("unit", unit_factors))
     return out.withColumns({
         "net_volume": signed("mt_volume", "long_short"),
         "maturity_month": month_start("maturity"),
-    })
+    }).select(*CLEAN_POSITION_COLUMNS, *keep)
 
 
 def quarantine_positions(raw: DataFrame) -> DataFrame:

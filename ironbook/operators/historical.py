@@ -141,23 +141,26 @@ def status_of(n_obs: Column, duplicate: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def _result(stats: DataFrame, held: DataFrame, days: DataFrame, method: str, confidence: float,
-            lookback_days: int, horizon_days: int) -> DataFrame:
+def portfolio_result(stats: DataFrame, held: DataFrame, days: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """One row per portfolio of ``held`` with n_obs and status; amounts are NULL unless the status is ok."""
     groups = portfolios(held).select(*PORTFOLIO)
     dup = duplicate_portfolios(held, days).withColumn("duplicate", F.lit(True))
     out = join_portfolio(join_portfolio(groups, stats, "left"), dup, "left")
     duplicate = F.coalesce(F.col("duplicate"), F.lit(False))
     n_obs = F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint")
     status = status_of(n_obs, duplicate)
-    out = out.withColumns({"status": status, "n_obs": F.when(~duplicate, n_obs)})
-    return out.select(
+    return out.select(*PORTFOLIO, F.when(~duplicate, n_obs).alias("n_obs"),
+                      *[F.when(status == "ok", F.col(c)).alias(c) for c in amounts], status.alias("status"))
+
+
+def _result(stats: DataFrame, held: DataFrame, days: DataFrame, method: str, confidence: float,
+            lookback_days: int, horizon_days: int) -> DataFrame:
+    return portfolio_result(stats, held, days, ("var",)).select(
         F.lit(method).alias("method"), *PORTFOLIO,
         F.lit(float(confidence)).alias("confidence"),
         F.lit(int(lookback_days)).alias("lookback_days"),
         F.lit(int(horizon_days)).alias("horizon_days"),
-        "n_obs",
-        F.when(F.col("status") == "ok", F.col("var")).alias("var"),
-        "status",
+        "n_obs", "var", "status",
     )
 
 

@@ -58,10 +58,9 @@ def portfolio_history(held: DataFrame, prices: DataFrame, lookback_days: int = 3
     """
     days = instrument_days(prices)
     book = held.select(*PORTFOLIO, *INSTRUMENT).distinct()
-    hist = book.join(days, list(INSTRUMENT))
-    w = Window.partitionBy(*PORTFOLIO)
-    anchor = F.max(F.when(F.col("n_quotes") > 0, F.col("price_date"))).over(w)
-    hist = hist.withColumn("anchor_date", anchor)
+    last = days.where(F.col("n_quotes") > 0).groupBy(*INSTRUMENT).agg(F.max("price_date").alias("last_date"))
+    anchors = book.join(last, list(INSTRUMENT)).groupBy(*PORTFOLIO).agg(F.max("last_date").alias("anchor_date"))
+    hist = join_portfolio(book, anchors).join(days, list(INSTRUMENT))
     return hist.where(
         (F.col("price_date") >= F.date_sub("anchor_date", lookback_days)) & (F.col("price_date") <= F.col("anchor_date"))
     )
@@ -72,15 +71,16 @@ def filled_panel(history: DataFrame) -> DataFrame:
 
     Output rows: (level, member, instrument, price_date, price, ret, prev_price).
     The calendar of a portfolio is the set of dates on which any of its
-    instruments has a quote; it is joined to the portfolio's instruments on
-    the portfolio key, so the grid has one row per portfolio, used instrument
-    and calendar date and nothing more.
+    instruments has a quote, one array of at most lookback + 1 dates. The
+    arrays are a small table, so a portfolio of very many instruments doesn't
+    meet in one task to get its grid.
     """
     quoted = history.where(F.col("n_quotes") > 0)
-    calendar = quoted.select(*PORTFOLIO, "price_date").distinct()
+    calendar = quoted.groupBy(*PORTFOLIO).agg(F.collect_set("price_date").alias("dates"))
     used = quoted.groupBy(*PORTFOLIO, *INSTRUMENT).agg(F.min("price_date").alias("first_date"))
     start = used.groupBy(*PORTFOLIO).agg(F.max("first_date").alias("start_date"))
-    grid = join_portfolio(used.select(*PORTFOLIO, *INSTRUMENT), calendar)
+    grid = join_portfolio(used.select(*PORTFOLIO, *INSTRUMENT), calendar).select(
+        *PORTFOLIO, *INSTRUMENT, F.explode("dates").alias("price_date"))
     quotes = quoted.select(*PORTFOLIO, *INSTRUMENT, "price_date", "mt_quote")
     grid = join_portfolio(grid, quotes, "left", [*INSTRUMENT, "price_date"])
     line = Window.partitionBy(*PORTFOLIO, *INSTRUMENT).orderBy("price_date")
@@ -280,7 +280,9 @@ def var_contributions(held: DataFrame, prices: DataFrame, *, confidence: float =
     cov = paired.groupBy(*PORTFOLIO, *INSTRUMENT).agg(
         F.first("weight").alias("weight"), F.covar_samp("ret", "port_ret").alias("cov_with_portfolio"))
     out = join_portfolio(cov, scale)
-    contribution = F.col("gross_value") * F.lit(z) * F.col("weight") * F.col("cov_with_portfolio") / F.col("sigma")
+    # A fully hedged book has no deviation, and nothing contributes to it.
+    contribution = F.when(F.col("sigma") == 0, F.lit(0.0)).otherwise(
+        F.col("gross_value") * F.lit(z) * F.col("weight") * F.col("cov_with_portfolio") / F.col("sigma"))
     out = out.withColumn("contribution", contribution)
     total = F.sum("contribution").over(Window.partitionBy(*PORTFOLIO))
     return out.select(*PORTFOLIO, *INSTRUMENT, "weight", "contribution",

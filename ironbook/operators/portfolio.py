@@ -22,8 +22,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ironbook.functions.parsing import parse_decimal
 from ironbook.functions.sqltext import with_views
-from ironbook.operators.cleaning import CLEAN_POSITION_COLUMNS, INSTRUMENT, POSITION_TEXT_COLUMNS, POSITION_VIEWS
+from ironbook.operators.cleaning import (
+    CLEAN_POSITION_COLUMNS,
+    INSTRUMENT,
+    POSITION_TEXT_COLUMNS,
+    POSITION_VIEWS,
+    RAW_POSITION_COLUMNS,
+    clean_positions,
+)
 from ironbook.operators.pricing import PRICING_VIEWS, latest_prices
 
 TOTAL = "Total"
@@ -45,6 +53,12 @@ def check_levels(levels: Sequence[str], columns: Sequence[str] = CLEAN_POSITION_
     return out
 
 
+def level_name(level: str) -> str:
+    """A level as the tables name it, from its spelling in the position files (``BUSINESS LINE``)."""
+    name = level.strip().lower()
+    return TOTAL if name == TOTAL.lower() else name.replace(" ", "_")
+
+
 def member_of(level: str) -> Column:
     """Member value of a position under one level, as text (dates as yyyy-MM-dd)."""
     return F.lit(TOTAL) if level == TOTAL else F.col(level).cast("string")
@@ -57,34 +71,67 @@ def explode_levels(positions: DataFrame, levels: Sequence[str], keep: Sequence[s
     return positions.select(F.explode(pairs).alias("_p"), *keep).select("_p.level", "_p.member", *keep)
 
 
-def holdings(positions: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
-    """Positions netted per portfolio and instrument, with the sums later steps need.
+_MEASURES = ("n_positions", "net_volume", "abs_volume", "long_tons", "short_tons")
+
+
+def _net(rows: DataFrame, levels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Sum rows with the measures ``sum_*`` by level columns and instrument, then per level.
+
+    Every measure is a sum, so rows are first netted by the requested level
+    columns and the instrument (one aggregation, combined map-side), and only
+    those netted rows are exploded into one row per level.
+    """
+    columns = [c for c in levels if c != TOTAL and c not in INSTRUMENT]
+    sums = [f"sum_{m}" for m in _MEASURES]
+    netted = rows.groupBy(*by, *columns, *INSTRUMENT).agg(*[F.sum(c).alias(c) for c in sums])
+    out = explode_levels(netted, levels, [*by, *INSTRUMENT, *sums]).groupBy(*by, *PORTFOLIO, *INSTRUMENT).agg(
+        *[F.sum(c).alias(m) for c, m in zip(sums, _MEASURES)])
+    return out.withColumns({m: F.coalesce(m, F.lit(0.0)) for m in ("long_tons", "short_tons")})
+
+
+def holdings(positions: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS, by: Sequence[str] = ()) -> DataFrame:
+    """Positions netted per portfolio and instrument (and the columns ``by``), with the sums later steps need.
 
     ``abs_volume`` (sum of |net volume| over rows) is accumulated before netting,
     because gross value and the weight denominator are defined over rows.
-    Every measure is a sum, so positions are first netted by the requested
-    level columns and the instrument (one aggregation, combined map-side),
-    and only those netted rows are exploded into one row per level.
     """
     levels = check_levels(levels, positions.columns)
-    columns = [lv for lv in levels if lv != TOTAL]
     long_side = F.coalesce(F.col("long_short") == "L", F.lit(False))
-    netted = positions.groupBy(*columns, *INSTRUMENT).agg(
-        F.count(F.lit(1)).alias("n_positions"),
-        F.sum("net_volume").alias("net_volume"),
-        F.sum(F.abs("net_volume")).alias("abs_volume"),
-        F.sum(F.when(long_side, F.col("mt_volume"))).alias("long_tons"),
-        F.sum(F.when(~long_side, F.col("mt_volume"))).alias("short_tons"),
-    )
-    measures = ["n_positions", "net_volume", "abs_volume", "long_tons", "short_tons"]
-    rows = explode_levels(netted, levels, [*INSTRUMENT, *measures])
-    return rows.groupBy(*PORTFOLIO, *INSTRUMENT).agg(
-        F.sum("n_positions").alias("n_positions"),
-        F.sum("net_volume").alias("net_volume"),
-        F.sum("abs_volume").alias("abs_volume"),
-        F.coalesce(F.sum("long_tons"), F.lit(0.0)).alias("long_tons"),
-        F.coalesce(F.sum("short_tons"), F.lit(0.0)).alias("short_tons"),
-    )
+    return _net(positions.withColumns({
+        "sum_n_positions": F.lit(1),
+        "sum_net_volume": F.col("net_volume"),
+        "sum_abs_volume": F.abs("net_volume"),
+        "sum_long_tons": F.when(long_side, F.col("mt_volume")),
+        "sum_short_tons": F.when(~long_side, F.col("mt_volume")),
+    }), levels, by)
+
+
+def staged_holdings(raw: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
+    """``holdings`` of the clean positions in ``raw``, netting staged rows before dates and labels are parsed.
+
+    Rows with the same text differ in volume only, and volumes add up. So each
+    distinct text is parsed once, however many positions carry it. A level
+    that is itself a volume needs the single rows.
+    """
+    levels = check_levels(levels)
+    if {"volume", "mt_volume", "net_volume"} & set(levels):
+        return holdings(clean_positions(raw), levels)
+    text = dict.fromkeys(["maturity", "metal", "exchange", "long_short", "unit",
+                          *[c for c in levels if c in POSITION_TEXT_COLUMNS]])
+    rows = (raw.select(*text, parse_decimal("volume").alias("parsed")).groupBy(*text)
+            .agg(F.count("parsed").alias("n"), F.sum("parsed").alias("sum"), F.sum(F.abs("parsed")).alias("size"))
+            .where("n > 0"))
+    # A volume of 1 in these rows' unit and side turns into the factor for their sums.
+    one = rows.withColumns({c: F.lit(None).cast("string") for c in RAW_POSITION_COLUMNS if c not in text} | {"volume": F.lit("1")})
+    clean = clean_positions(one, keep=("n", "sum", "size"))
+    long_side = F.coalesce(F.col("long_short") == "L", F.lit(False))
+    return _net(clean.withColumns({
+        "sum_n_positions": F.col("n"),
+        "sum_net_volume": F.col("net_volume") * F.col("sum"),
+        "sum_abs_volume": F.abs("net_volume") * F.col("size"),
+        "sum_long_tons": F.when(long_side, F.col("mt_volume") * F.col("sum")),
+        "sum_short_tons": F.when(~long_side, F.col("mt_volume") * F.col("sum")),
+    }), levels)
 
 
 def portfolios(held: DataFrame) -> DataFrame:

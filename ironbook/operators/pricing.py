@@ -15,9 +15,22 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironbook.functions.joins import broadcast_if_few
 from ironbook.functions.parsing import instrument_label
 from ironbook.functions.sqltext import with_views
 from ironbook.operators.cleaning import CLEAN_POSITION_COLUMNS, CONTRACT, INSTRUMENT, POSITION_VIEWS, PRICE_VIEWS
+from ironbook.session import materialize
+
+
+def join_instruments(positions: DataFrame, table: DataFrame, how: str = "left",
+                     keys: tuple[str, ...] = INSTRUMENT) -> DataFrame:
+    """Join positions with a table of instruments, or of contracts.
+
+    One contract can hold a large share of all positions, so the table is
+    computed first and sent to all tasks while it is small; positions are
+    shuffled only when it isn't.
+    """
+    return positions.join(broadcast_if_few(materialize(table)), list(keys), how)
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
@@ -43,7 +56,7 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 def mark_to_market(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Every position with its instrument's latest quote, signed value and gross value."""
     latest = latest_prices(prices).select(*INSTRUMENT, "mt_quote", F.col("latest_date").alias("price_date"))
-    marked = positions.join(latest, list(INSTRUMENT), "left")
+    marked = join_instruments(positions, latest)
     return marked.select(
         *CLEAN_POSITION_COLUMNS, "mt_quote", "price_date",
         (F.col("net_volume") * F.col("mt_quote")).alias("value"),
@@ -60,14 +73,14 @@ def latest_contract_rows(prices: DataFrame) -> DataFrame:
 def latest_price_exact_maturity(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Positions priced at the latest quote of their exact contract, in the quote's own unit."""
     last = latest_contract_rows(prices)
-    return positions.join(last, list(CONTRACT), "left").select(*CLEAN_POSITION_COLUMNS, "quote", "price_date")
+    return join_instruments(positions, last, keys=CONTRACT).select(*CLEAN_POSITION_COLUMNS, "quote", "price_date")
 
 
 def positions_priced_on_date(positions: DataFrame, prices: DataFrame, on: dt.date | str = "2025-06-30") -> DataFrame:
     """Positions priced on one date only; each contract of the month quoted that day gives a row."""
     day = F.to_date(F.lit(str(on)))
     quotes = prices.where(F.col("price_date") == day).select(*INSTRUMENT, "mt_quote")
-    priced = positions.join(quotes, list(INSTRUMENT), "left")
+    priced = join_instruments(positions, quotes)
     return priced.select(
         *CLEAN_POSITION_COLUMNS, day.alias("price_date"), "mt_quote",
         (F.col("net_volume") * F.col("mt_quote")).alias("value"),
@@ -81,7 +94,7 @@ def quoted_instruments(prices: DataFrame) -> DataFrame:
 
 def unpriced_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Positions whose instrument never had a usable quote."""
-    return positions.join(quoted_instruments(prices), list(INSTRUMENT), "left_anti").select(*CLEAN_POSITION_COLUMNS)
+    return join_instruments(positions, quoted_instruments(prices), "left_anti").select(*CLEAN_POSITION_COLUMNS)
 
 
 def held_instruments(positions: DataFrame) -> DataFrame:
@@ -126,7 +139,7 @@ def stale_marks(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Positions marked at a quote older than the newest quote date of the whole history."""
     anchor = prices.agg(F.max("price_date")).scalar()
     latest = latest_prices(prices).select(*INSTRUMENT, "quote_date")
-    marked = positions.join(latest, list(INSTRUMENT), "left")
+    marked = join_instruments(positions, latest)
     stale = marked.where(F.col("quote_date").isNull() | (F.col("quote_date") < anchor))
     return stale.select(
         *CLEAN_POSITION_COLUMNS, "quote_date",

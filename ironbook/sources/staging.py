@@ -8,12 +8,16 @@ and loading the same delivery twice gives the same table.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ironbook.functions.sqltext import with_views
 from ironbook.operators import cleaning
 from ironbook.operators.cleaning import POSITION_VIEWS, PRICE_VIEWS, RAW_POSITION_COLUMNS, RAW_PRICE_COLUMNS
+from ironbook.sources.files import first_line, list_files
 from ironbook.sources.tables import read_raw_positions, read_raw_prices
 
 # Header names of the delivered files, after trimming, and the staged column each maps to.
@@ -60,28 +64,8 @@ def _rename_header(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(renamed)
 
 
-def _local_files(paths: str | list[str]) -> list[str] | None:
-    """The files behind local paths (files, folders or globs); None when any path is remote."""
-    import glob
-    import os
-
-    out: list[str] = []
-    for p in [paths] if isinstance(paths, str) else paths:
-        if "://" in p and not p.startswith("file:"):
-            return None
-        p = p[len("file:"):] if p.startswith("file:") else p
-        if os.path.isdir(p):
-            out += sorted(f for f in glob.glob(os.path.join(p, "*")) if os.path.isfile(f) and not f.startswith("."))
-        else:
-            out += sorted(glob.glob(p))
-    return out
-
-
-def _header_of(path: str) -> tuple[str, ...]:
-    import csv
-
-    with open(path, newline="", encoding="utf-8") as f:
-        return tuple(next(csv.reader([f.readline()])))
+def _header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([first_line(spark, path)]), ()))
 
 
 def read_book_files(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
@@ -89,26 +73,18 @@ def read_book_files(spark: SparkSession, paths: str | list[str], multiline: bool
 
     A CSV scan takes its header from the first file and applies it by position
     to every file, so files are grouped by their own header line (one small
-    read per file) and each group is scanned once; the groups are stacked by
-    column name, repeated rows kept. ``multiline`` is needed only when text
-    fields hold line breaks; it makes each file a single task.
+    read per file, on any file system) and each group is scanned once; the
+    groups are stacked by column name, repeated rows kept. ``multiline`` is
+    needed only when text fields hold line breaks; it makes each file a single
+    task.
     """
-    files = _local_files(paths)
     groups: dict[tuple[str, ...], list[str]] = {}
-    if files is None:
-        groups[()] = [paths] if isinstance(paths, str) else list(paths)
-    else:
-        for f in files:
-            groups.setdefault(_header_of(f), []).append(f)
-    frames = []
-    for group in groups.values():
-        df = _rename_header(_csv_reader(spark, multiline).csv(group), POSITION_HEADER)
-        book = F.regexp_replace(F.col("_metadata.file_name"), r"\.[Cc][Ss][Vv]$", "")
-        frames.append(df.withColumn("source_book", book).select(*RAW_POSITION_COLUMNS))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    for path in list_files(spark, paths):
+        groups.setdefault(_header_of(spark, path), []).append(path)
+    book = F.regexp_replace(F.col("_metadata.file_name"), r"\.[Cc][Ss][Vv]$", "")
+    frames = [_rename_header(_csv_reader(spark, multiline).csv(group), POSITION_HEADER)
+              .withColumn("source_book", book).select(*RAW_POSITION_COLUMNS) for group in groups.values()]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_price_file(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> DataFrame:
@@ -125,7 +101,7 @@ def stage_positions(positions: DataFrame, path: str) -> None:
     writer tasks (several files in its folder) instead of one.
     """
     (positions.select(*RAW_POSITION_COLUMNS).hint("rebalance", "source_book").write.mode("overwrite")
-     .partitionBy("source_book").parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy("source_book").parquet(path))
 
 
 def restage_books(delivery: DataFrame, path: str) -> None:

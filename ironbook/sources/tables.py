@@ -9,6 +9,7 @@ reach the scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +23,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan itself yields too few tasks.
+def read_raw_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "raw_positions")
 
-    A large table arrives as many files and row groups and is read in
-    parallel as it is; a small file with a handful of row groups would make
-    the row-wise cleaning run in one or two tasks. Only then are rows dealt
-    round-robin to as many partitions as the session has cores. The split
-    names no column, so a query's column pruning still reaches the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
 
+def read_raw_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "raw_prices")
 
-def read_raw_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "raw_positions"))
 
+def read_raw_position_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "raw_position_history")
 
-def read_raw_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "raw_prices"))
+
+def files_version(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A digest of the files behind the tables: their paths, sizes and times of change."""
+    files = []
+    for name in names:
+        meta = read_table(spark, base_dir, name).select("_metadata.file_path", "_metadata.file_size",
+                                                        "_metadata.file_modification_time")
+        files += sorted(str(tuple(row)) for row in meta.distinct().collect())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
 def read_var_requests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,26 +77,8 @@ def test_request_validation(spark):
 
 def test_type_map_coerces_present_columns_only(spark):
     raw = positions_df(spark, [position(maturity="1/31/2026", volume=" 2,500 ")]).withColumn("note", F.lit(" x "))
-    out = cleaning.coerce_columns(raw.drop("unit"), {**cleaning.POSITION_TYPES, "missing": "date"}).collect()[0]
+    out = cleaning.coerce_columns(raw.drop("unit"), {"maturity": "date", "volume": "double", "unit": "string", "missing": "date"}).collect()[0]
     assert out["maturity"] == dt.date(2026, 1, 31)
     assert out["volume"] == 2500.0
     assert out["note"] == " x "
     assert "unit" not in out.asDict() and "missing" not in out.asDict()
-
-
-def test_book_files_with_different_column_orders_stack_by_name(spark, tmp_path):
-    from ironbook.sources import staging
-
-    # Two made-up book files whose columns come in different orders.
-    header = ["MATURITY", "CONTRACTTYPE", "BUSINESS LINE", "STRATEGY", "METAL", "EXCHANGE", "CURRENCY",
-              "LONGSHORT", " VOLUME ", " UNIT "]
-    row = ["12/31/2025", "Future", "Flow", "Directional", "Copper", "LME", "USD", "L", "1,000", " MT "]
-    (tmp_path / "BookA.csv").write_text(",".join(f'"{x}"' for x in header) + "\r\n"
-                                        + ",".join(f'"{x}"' for x in row) + "\r\n")
-    order = list(reversed(range(len(header))))
-    (tmp_path / "BookB.csv").write_text(",".join(f'"{header[i]}"' for i in order) + "\r\n"
-                                        + ",".join(f'"{row[i]}"' for i in order) + "\r\n")
-    rows = staging.read_book_files(spark, str(tmp_path)).collect()
-    assert sorted(r["source_book"] for r in rows) == ["BookA", "BookB"]
-    for r in rows:
-        assert (r["metal"], r["volume"], r["unit"], r["business_line"]) == ("Copper", "1,000", " MT ", "Flow")

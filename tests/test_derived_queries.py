@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ironbook.operators import cleaning, historical, parametric
+from ironbook.operators.portfolio import EVERY_TEXT_LEVEL
 from ironbook.plans import analysis, jobs
 from ironbook.sources.tables import read_raw_positions
 
@@ -135,9 +136,9 @@ def test_grid_and_every_column_agree_with_single_runs(spark, base, inputs):
     single = {(r["method"],) + _key(r): r for m in ("historical", "parametric")
               for r in analysis.var_analysis(positions, prices, method=m,
                                              levels=("Total", "business_line", "metal")).collect()}
-    grid = analysis.var_parameter_grid(positions, prices).where(
+    grid = analysis.var_parameter_grid(analysis.netted(positions, ("Total", "business_line", "metal")), prices).where(
         (F.col("confidence") == 0.99) & (F.col("lookback_days") == 365)).collect()
-    every = analysis.var_by_every_column(positions, prices).where(
+    every = analysis.var_by_every_column(analysis.netted(positions, EVERY_TEXT_LEVEL), prices).where(
         F.col("level").isin("Total", "business_line", "metal")).collect()
     for rows in (grid, every):
         got = {(r["method"],) + _key(r): r for r in rows}
@@ -163,8 +164,8 @@ def test_request_batch_blocks_equal_single_runs(spark, base, inputs, tmp_path):
     from ironbook.sources.tables import read_var_requests
 
     reqs = read_var_requests(spark, base)
-    out = requests.run_request_batch(spark, positions, prices, reqs, str(tmp_path / "batch"))
-    again = requests.run_request_batch(spark, positions, prices, reqs, str(tmp_path / "batch"))
+    out, again = (requests.run_request_batch(spark, lambda levels: jobs.held_inputs(spark, base, levels), reqs,
+                                             str(tmp_path / "batch"), "1") for _ in range(2))
     assert out.count() == again.count()
     checked = requests.validate_var_requests(reqs).collect()
     for req in checked:
