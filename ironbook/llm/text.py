@@ -7,6 +7,7 @@ operations per byte and no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,6 +39,13 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, so memory doesn't depend on text lengths."""
@@ -48,8 +56,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
-    # Python workers outlive their tasks, and needn't hold on to what these used.
-    pa.default_memory_pool().release_unused()
+    _release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,19 +20,22 @@ def path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+plain = lru_cache(Tokenizer.from_file)
+definition = lru_cache(vocabulary.load)
+
+
 def expected(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return plain(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_encode_and_decode_agree_with_the_tokenizer(spark, path):
     docs = odd_documents(spark)
     rows = bpe.decode(bpe.encode(docs, path), path).collect()
     assert len(rows) == docs.count()
-    plain = Tokenizer.from_file(path)
     for row in rows:
         ids = expected(path, row.text)
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
-        assert row.decoded == plain.decode(ids, skip_special_tokens=False) == (row.text or "")
+        assert row.decoded == plain(path).decode(ids, skip_special_tokens=False) == (row.text or "")
         assert row.score == "other"
 
 
@@ -54,19 +59,17 @@ def test_empty_table(spark, path):
 def test_tree_joins_equal_one_encoding(path, syllables, seed):
     rng = random.Random(seed)
     text = "".join(rng.choice([syllables, syllables[::-1], "th", "er", "é"]) for _ in range(rng.randint(400, 1500)))
-    assert bpe.encode_long(vocabulary.load(path), text) == expected(path, text)
+    assert bpe.encode_long(definition(path), text) == expected(path, text)
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sampled_from([" ", "  ", "\n", " ", "　", "a", "Wort", "'s", "12", "!?", "é", "<|endoftext|>", "\x85", "\x1f"]), max_size=60))
 def test_any_white_space(path, parts):
     text = "".join(parts)
-    definition = vocabulary.load(path)
-    import pyarrow as pa
     distinct, at, bounds = vocabulary.spans(pa.array([text, None, text]))
     spans = [distinct[int(i)].as_py() for i in at]
     assert "".join(spans[bounds[0]:bounds[1]]) == text and bounds[1] == bounds[2]
-    assert [i for x in spans[bounds[2]:] for i in bpe.encode_long(definition, x)] == expected(path, text)
+    assert [i for x in spans[bounds[2]:] for i in bpe.encode_long(definition(path), x)] == expected(path, text)
 
 
 def test_other_kinds_of_tokenizers_are_refused(path):
