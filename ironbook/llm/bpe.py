@@ -102,11 +102,14 @@ def encode_long(definition: str, text: str) -> list[int]:
     while text:
         # Added tokens come first, the leftmost and then the longest.
         start, _, content = min(((text.find(x), -len(x), x) for x in added if x in text), default=(len(text), 0, ""))
-        run = 0
+        run, before = 0, []
         for _, (a, b) in made.pre_tokenizer.pre_tokenize_str(text[:start]):
             if b - a > PART:
-                ids += _ids(definition, [text[run:a]])[0] + _unsplit(definition, text[a:b])
-                run = b
+                # How white space is cut depends on what follows it, so each piece is encoded as it was cut in the whole text.
+                ids += [i for piece in _ids(definition, before) for i in piece] + _unsplit(definition, text[a:b])
+                run, before = b, []
+            else:
+                before.append(text[a:b])
         ids += _ids(definition, [text[run:start]])[0] + ([added[content]] if content else [])
         text = text[start + len(content):]
     return ids

@@ -62,6 +62,13 @@ def test_tree_joins_equal_one_encoding(path, syllables, seed):
     assert bpe.encode_long(definition(path), text) == expected(path, text)
 
 
+@pytest.mark.parametrize("run", ["-" * 1500, "x" * 1500, "7" * 1500, " " + "=" * 1500])
+@pytest.mark.parametrize("before", ["foo\n\n", "\n\n\n", "a b  \t", "foo\n\nbar's\n \n", "é\u3000\u3000", "<|endoftext|>\n\n"])
+def test_white_space_before_a_long_run(path, before, run):
+    text = f"{before}{run}\n\n{run}  end"
+    assert bpe.encode_long(definition(path), text) == expected(path, text)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sampled_from([" ", "  ", "\n", " ", "　", "a", "Wort", "'s", "12", "!?", "é", "<|endoftext|>", "\x85", "\x1f"]), max_size=60))
 def test_any_white_space(path, parts):
