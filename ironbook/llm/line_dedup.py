@@ -132,7 +132,7 @@ def _shared_halves(texts: DataFrame, near_words: int) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def _key_rows(min_words: int, near_words: int, shared: np.ndarray):
+def _key_rows(near_words: int, shared: np.ndarray):
     """(key, check, exact, doc_id, version, line): a key for every line, and the neighbourhoods of those that share a half."""
     def rows(batch, lines, line, key, check, exact):
         at = pa.array(lines.document[line])
@@ -143,7 +143,7 @@ def _key_rows(min_words: int, near_words: int, shared: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines, other = (_lines(batch.column("text"), min_words, kind) for kind in (0, 1))
+            lines, other = (_lines(batch.column("text"), 1, kind) for kind in (0, 1))
             key, check = (mix(x.value(x.starts, x.ends)) for x in (lines, other))
             yield rows(batch, lines, np.arange(len(key)), key, check, True)
             # Of equal lines the earliest one stands for all.
@@ -178,17 +178,18 @@ def _words(text: str) -> list[bytes]:
     return text.encode().split()
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 5, near_words: int = 10) -> DataFrame:
+def repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFrame:
     """(doc_id, version, line): the lines of ``documents`` (doc_id, version, text) that repeat an earlier one.
 
     Lines are counted from 0 and ordered by doc_id and number; ``version`` tells
     apart the texts of rows that repeat a doc_id, whose lines of one number
-    don't count as repeats of each other. Lines of ``min_words`` or more go if an earlier line has the same words, those of
-    ``near_words`` or more also if an earlier such line is one edit away.
+    don't count as repeats of each other. A line with any words goes if an
+    earlier line has the same ones, and one of ``near_words`` or more also if an
+    earlier such line is one edit away.
     """
     texts = documents.select("doc_id", "version", "text").where("doc_id is not null")
     shared = _shared_halves(texts, near_words)
-    keys = texts.mapInArrow(_key_rows(min_words, near_words, shared), f"key long, check long, exact boolean, {_ID}")
+    keys = texts.mapInArrow(_key_rows(near_words, shared), f"key long, check long, exact boolean, {_ID}")
     place = F.struct("doc_id", "line")
     firsts = (keys.groupBy("key", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n").checkpoint())
@@ -208,10 +209,10 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, near_words: int = 1
     return later.where("exact").select("doc_id", "version", "line").union(verified)
 
 
-def drop_repeated_lines(documents: DataFrame, min_words: int = 5, near_words: int = 10) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFrame:
     """``documents`` with the lines of ``repeated_lines`` taken out of the column text, and all other columns as they are.
 
-    The earliest line stays. A text whose lines all go becomes empty, and its
+    The earliest line stays, and so do lines without words. A text whose lines all go becomes empty, and its
     row stays. Null texts, and rows without a doc_id, stay as they are. Rows
     that repeat a doc_id count as one document in another state: lines at the
     same place don't count as repeats of each other.
@@ -220,7 +221,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 5, near_words: in
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
     version = F.xxhash64("row.text").alias("version")
     places = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    gone = (repeated_lines(places, min_words, near_words)
+    gone = (repeated_lines(places, near_words)
             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
     left = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
