@@ -1,15 +1,15 @@
-"""Repeated and nearly repeated lines, by a join of deletion neighbourhoods.
-
-Two lines are near if one word inserted, deleted or exchanged makes them
-equal. Every line stands under a key for each word left out, and for each
-place at which a word may have been left out. All lines with an equal key are
-then near each other, so a line goes if an earlier one shares any of its keys,
-and no pairs have to be listed.
-
-A key for every word of a corpus would be more than the corpus. But one edit
-leaves half of a line as it was, and few lines share a half with a different
-line. Only those get keys. The shared halves go to all tasks as a bit map of
-fixed size, which may let other lines through but never misses one.
+"""Repeated and nearly repeated lines, by the rarest word pairs that they share.
+
+A line nearly repeats an earlier one if changing up to a fifth of its words
+(one at least) makes them equal. An edit changes at most two pairs of
+neighbouring words, so two near lines keep some pairs in common. If all lines
+list their pairs in one order, two near lines even share one among the first of
+each. The order puts rare pairs first, so few other lines share those, and
+lines that do are compared word by word. No near line is missed.
+
+The first line with a pair is compared with all others that have it. That
+settles most copies of a common line; only the lines that are left are
+compared with all earlier ones.
 """
 
 from __future__ import annotations
@@ -19,17 +19,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ironbook.functions.joins import broadcast_if_few
 from ironbook.llm.text import mix, powers, slices, span_hashes, utf8, words
 
-#: The bit map of shared halves has 2^26 bits (8 MB).
-_MAP_BITS = 26
+#: Word pairs are counted in 2^18 classes; counts only set the order of pairs, and never which lines are near.
+_COUNT_BITS = 18
+#: Hashes of pairs have 40 bits; the upper 8 name the group in which they are compared.
+_PART_BITS, _PAIR_BITS = 8, 40
 _OTHER_THAN_LINE_END = np.arange(256) == 10
-_TAG = np.uint64(0x9E3779B97F4A7C15)
 _ID = "doc_id long, version long, line int"
+_SKETCH = ("s0", "s1", "s2", "s3")
 
 
 class Lines(NamedTuple):
@@ -65,151 +67,204 @@ def _lines(texts: pa.Array, min_words: int, kind: int = 0) -> Lines:
     return Lines(document, number, starts, ends, sums).take(np.flatnonzero(ends - starts >= min_words))
 
 
-def _halves(lines: Lines) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(half, value) six times: near lines share a half under which they have different values.
-
-    If the shorter of two near lines has n words, the n // 2 words before the
-    edit or those after it are the same in both. A line meets others as one of
-    equal length, where the value is the line itself, or as the shorter or the
-    longer one, where it is 0 or 1. Each time the first half comes first.
-    """
-    size, out = lines.ends - lines.starts, []
-    for n, between, value in ((size, 0, lines.value(lines.starts, lines.ends)), (size, 1, 0), (size - 1, 1, 1)):
-        tag = (n * 4 + between * 2).astype(np.uint64)
-        value = np.broadcast_to(np.asarray(value, np.uint64), size.shape)
-        out.append((mix(lines.value(lines.starts, lines.starts + n // 2) + tag * _TAG), value))
-        out.append((mix(lines.value(lines.ends - n // 2, lines.ends) + (tag + np.uint64(1)) * _TAG), value))
-    return out
+def edits_allowed(n_words):
+    """How many words may differ between a line of so many words and an earlier one that it nearly repeats."""
+    return np.maximum(1, n_words // 5)
 
 
-def _neighbourhood(lines: Lines, shared: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(line, key) for each word left out and each place where one may be missing.
-
-    ``shared`` tells for each of the line's halves whether another line has it,
-    which leaves out the places where no edit can lead to another line.
-    """
-    def places(number):
-        line = np.repeat(np.arange(len(number)), number)
-        return line, np.arange(len(line)) - np.repeat(np.cumsum(number) - number, number)
+def _word_pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of each two neighbouring words."""
+    size = lines.ends - lines.starts - 1
+    line = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(line)) - np.repeat(np.cumsum(size) - size - lines.starts, size)
+    return line, mix(lines.value(at, at + 2))
 
-    def reachable(line, place, middle, first, last):
-        return np.where(place >= middle[line], shared[first][line], shared[last][line])
 
-    size = lines.ends - lines.starts
-    line, place = places(size)
-    left_out = reachable(line, place, size // 2, 0, 1) | reachable(line, place, (size - 1) // 2, 4, 5)
-    line, place = line[left_out], place[left_out]
-    a, b = lines.starts[line], lines.ends[line]
-    without = lines.value(a, a + place) + lines.value(a + place + 1, b) * powers(len(lines.sums))[0][place]
-    gap_line, gap = places(size + 1)
-    missing = reachable(gap_line, gap, size // 2, 2, 3)
-    gap_line, gap = gap_line[missing], gap[missing]
-    whole = lines.value(lines.starts, lines.ends)[gap_line]
-    return (np.concatenate([line, gap_line]),
-            mix(np.concatenate([without, whole]) + (np.concatenate([place, gap]) + 1).astype(np.uint64) * _TAG))
-
-
-def _half_rows(near_words: int):
+def _count_rows(near_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _COUNT_BITS, np.int64)
         for batch in slices(batches):
-            lines = _lines(batch.column("text"), near_words)
-            first = np.unique(lines.value(lines.starts, lines.ends), return_index=True)[1]
-            for half, value in _halves(lines.take(first)):
-                yield pa.RecordBatch.from_arrays([pa.array(half.view(np.int64)), pa.array(value.astype(np.int64))], ["half", "value"])
+            pairs = _word_pairs(_lines(batch.column("text"), near_words))[1]
+            counts += np.bincount((pairs >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), minlength=len(counts))
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], ["at", "n"])
 
     return run
 
 
-def _shared_halves(texts: DataFrame, near_words: int) -> np.ndarray:
-    """The bit map of the halves that different lines share."""
-    place = F.shiftrightunsigned("half", 64 - _MAP_BITS)
-    rows = (texts.select("text").mapInArrow(_half_rows(near_words), "half long, value long")
-            .groupBy("half").agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a != b")
-            .select(F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(half, {64 - _MAP_BITS}) & 63 as int))").alias("bit"))
-            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    bits = np.zeros(1 << (_MAP_BITS - 6), np.int64)
-    bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
-    return bits.view(np.uint64)
+def _pair_counts(texts: DataFrame, near_words: int) -> np.ndarray:
+    rows = texts.select("text").mapInArrow(_count_rows(near_words), "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _COUNT_BITS, np.uint64)
+    counts[rows.column("at").to_numpy()] = rows.column("n").to_numpy()
+    return np.minimum(counts, np.uint64((1 << 24) - 1))
+
 
+def _rarest_pairs(lines: Lines, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, pair): the first distinct pairs of each line, as many as two near lines need to share one."""
+    line, pair = _word_pairs(lines)
+    rank = counts[pair >> np.uint64(64 - _COUNT_BITS)] << np.uint64(40) | pair & np.uint64((1 << 40) - 1)
+    order = np.lexsort((rank, line))
+    line, rank = line[order], rank[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (rank[1:] != rank[:-1])
+    line, rank = line[new], rank[new]
+    # A line one word longer may allow one more edit, and has one more pair itself.
+    size = lines.ends - lines.starts
+    enough = np.maximum(2 * edits_allowed(size) + 1, 2 * edits_allowed(size + 1))
+    first = np.arange(len(line)) - np.searchsorted(line, line) < enough[line]
+    return line[first], mix(rank[first]) >> np.uint64(64 - _PAIR_BITS)
 
-def _key_rows(near_words: int, shared: np.ndarray):
-    """(key, check, exact, doc_id, version, line): a key for every line, and the neighbourhoods of those that share a half."""
-    def rows(batch, lines, line, key, check, exact):
-        at = pa.array(lines.document[line])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), pa.array(np.full(len(key), exact)),
-             batch.column("doc_id").take(at), batch.column("version").take(at), pa.array(lines.number[line].astype(np.int32))],
-            ["key", "check", "exact", "doc_id", "version", "line"])
 
+def _pair_rows(near_words: int, counts: np.ndarray):
+    """(part, pairs, keys): the rarest pairs of all lines and the keys of their lines, packed by the pairs' upper bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines, other = (_lines(batch.column("text"), 1, kind) for kind in (0, 1))
-            key, check = (mix(x.value(x.starts, x.ends)) for x in (lines, other))
-            yield rows(batch, lines, np.arange(len(key)), key, check, True)
-            # Of equal lines the earliest one stands for all.
-            doc_id, version = (batch.column(c).to_numpy()[lines.document] for c in ("doc_id", "version"))
-            order = np.lexsort((lines.number, version, doc_id, key))
-            first = order[np.diff(key[order], prepend=~key[order[:1]]) != 0]
-            first = first[(lines.ends - lines.starts)[first] >= near_words]
-            places = [half >> np.uint64(64 - _MAP_BITS) for half, _ in _halves(lines.take(first))]
-            found = np.array([shared[x >> np.uint64(6)] >> (x & np.uint64(63)) & np.uint64(1) for x in places], bool)
-            near = np.flatnonzero(found.any(axis=0))
-            for some in np.array_split(near, len(near) // 5000 + 1):
-                line, key = _neighbourhood(lines.take(first[some]), found[:, some])
-                yield rows(batch, lines, first[some][line], key, np.zeros_like(key), False)
+            lines = _lines(batch.column("text"), near_words)
+            keys, first = np.unique(mix(lines.value(lines.starts, lines.ends)), return_index=True)
+            line, pair = _rarest_pairs(lines.take(first), counts)
+            order = np.argsort(pair)
+            pair, key = pair[order], keys[line[order]]
+            cuts = np.searchsorted(pair >> np.uint64(_PAIR_BITS - _PART_BITS), np.arange((1 << _PART_BITS) + 1))
+            some = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some.astype(np.int32)), *(pa.array([x[cuts[i]:cuts[i + 1]].tobytes() for i in some], pa.binary())
+                                                    for x in (pair.astype(np.uint32), key))], ["part", "pairs", "keys"])
 
     return run
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
-    """Whether at most one word inserted, deleted or exchanged makes the two equal."""
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
+def _shared_pairs(part: tuple, rows: pa.Table) -> pa.Table:
+    """(pair, key) for the pairs of different lines."""
+    pair, key = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("pairs", np.uint32), ("keys", np.int64)))
+    order = np.lexsort((key, pair))
+    pair, key = pair[order], key[order]
+    new = np.ones(len(pair), bool)
+    new[1:] = (pair[1:] != pair[:-1]) | (key[1:] != key[:-1])
+    pair, key = pair[new], key[new]
+    equal = np.concatenate([[False], pair[1:] == pair[:-1], [False]])
+    shared = equal[1:] | equal[:-1]
+    return pa.table({"pair": pair[shared].astype(np.int64) + (part[0].as_py() << 32), "key": key[shared]})
+
+
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with words: two hashes, its number of words, which of 256 classes hold an odd number of them, and its place."""
+    for batch in slices(batches):
+        lines, other = (_lines(batch.column("text"), 1, kind) for kind in (0, 1))
+        if not len(lines.starts):
+            continue
+        key, check = (mix(x.value(x.starts, x.ends)).view(np.int64) for x in (lines, other))
+        at = np.arange(len(lines.sums) - 1)
+        kind = mix(lines.value(at, at + 1)) >> np.uint64(56)
+        bit = np.uint64(1) << (kind & np.uint64(63))
+        sketch = [np.bitwise_xor.reduceat(np.where(kind >> np.uint64(6) == i, bit, np.uint64(0)), lines.starts) for i in range(4)]
+        place = pa.array(lines.document)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key), pa.array(check), pa.array((lines.ends - lines.starts).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in sketch),
+             batch.column("doc_id").take(place), batch.column("version").take(place), pa.array(lines.number.astype(np.int32))],
+            ["key", "check", "words", *_SKETCH, "doc_id", "version", "line"])
+
+
+def within_edits(a: list, b: list, most: int) -> bool:
+    """Whether at most so many words inserted, deleted or exchanged make the two equal.
+
+    Columns of the usual table of distances are kept as the bits of two
+    integers, which tell where a column rises and where it falls.
+    """
+    if abs(len(a) - len(b)) > most:
+        return False
+    shorter = min(len(a), len(b))
+    start = next((i for i in range(shorter) if a[i] != b[i]), shorter)
+    end = next((i for i in range(shorter - start) if a[-1 - i] != b[-1 - i]), shorter - start)
+    a, b = a[start:len(a) - end], b[start:len(b) - end]
+    if not a or not b:
+        return True
+    places: dict = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, distance = every, 0, len(a)
+    for left, y in enumerate(b, 1 - len(b)):
+        equal = places.get(y, 0)
+        across = (((equal & up) + up) ^ up) | equal
+        more, less = down | (every & ~(across | up)), up & across
+        distance += bool(more & last) - bool(less & last)
+        if distance + left > most:
+            return False
+        more, less = more << 1 | 1, less << 1
+        up, down = every & (less | ~(equal | down | more)), every & more & (equal | down)
+    return distance <= most
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = zip(batch.column("text").to_pylist(), batch.column("first_text").to_pylist())
-        near = pa.array([within_one_edit(_words(x), _words(y)) for x, y in texts], pa.bool_())
-        yield batch.select(["doc_id", "version", "line"]).filter(near)
+        texts = zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())
+        near = [within_edits(x, y, int(edits_allowed(len(x)))) for x, y in ((_words(a), _words(b)) for a, b in texts)]
+        yield batch.select(["key"]).filter(pa.array(near, pa.bool_()))
 
 
 def _words(text: str) -> list[bytes]:
     return text.encode().split()
 
 
-def repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFrame:
+def _near(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The keys of ``pairs`` (key, other) whose line is near the other one, which stands earlier."""
+    other = classes.select(*[F.col(c).alias(f"other_{c}") for c in ("key", "first", "words", *_SKETCH)])
+    allowed = F.greatest(F.lit(1), F.floor(F.col("words") / 5))
+    # An edit changes the classes of two words at most.
+    differ: Column = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in _SKETCH), F.lit(0))
+    close = (pairs.join(classes, "key").join(other, F.col("other") == F.col("other_key"))
+             .where((F.abs(F.col("words") - F.col("other_words")) <= allowed) & (differ <= 2 * allowed))
+             .select("key", "first", "other_first").checkpoint())
+    wanted = (close.select("first.*").union(close.select("other_first.*")).groupBy("doc_id", "version")
+              .agg(F.collect_set("line").alias("lines")).checkpoint())
+    found = (texts.join(broadcast_if_few(wanted), ["doc_id", "version"])
+             .select("doc_id", "version", "lines", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+             .where(F.array_contains("lines", F.col("line")))
+             .select(F.struct("doc_id", "line", "version").alias("first"), "text").dropDuplicates(["first"]).checkpoint())
+    return (close.join(found, "first").join(found.toDF("other_first", "other_text"), "other_first")
+            .select("key", "text", "other_text").mapInArrow(_verify, "key long").distinct().checkpoint())
+
+
+def _near_repeats(texts: DataFrame, classes: DataFrame, near_words: int) -> DataFrame:
+    """The keys of the lines that are near one whose first place is earlier."""
+    shared = (texts.select("text").mapInArrow(_pair_rows(near_words, _pair_counts(texts, near_words)), "part int, pairs binary, keys binary")
+              .groupBy("part").applyInArrow(_shared_pairs, "pair long, key long"))
+    lines = (shared.join(classes.select("key", "first.doc_id", "first.line", "words"), "key")
+             .select("pair", "key", F.struct("doc_id", "line").alias("place"), "words")
+             .withColumn("head", F.min(F.struct("place", "key")).over(Window.partitionBy("pair"))).checkpoint())
+    later = lines.where("place > head.place")
+    settled = _near(later.select("key", F.col("head.key").alias("other")).distinct(), classes, texts)
+    earlier = lines.select("pair", F.col("key").alias("other"), F.col("place").alias("other_place"), F.col("words").alias("other_words"))
+    left = (later.join(broadcast_if_few(settled), "key", "left_anti").join(earlier, "pair")
+            .where("place > other_place and other != head.key and abs(words - other_words) <= greatest(1, floor(words / 5))")
+            .select("key", "other").distinct())
+    return settled.union(_near(left, classes, texts))
+
+
+def repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
     """(doc_id, version, line): the lines of ``documents`` (doc_id, version, text) that repeat an earlier one.
 
     Lines are counted from 0 and ordered by doc_id and number; ``version`` tells
     apart the texts of rows that repeat a doc_id, whose lines of one number
     don't count as repeats of each other. A line with any words goes if an
-    earlier line has the same ones, and one of ``near_words`` or more also if an
-    earlier such line is one edit away.
+    earlier line has the same ones. One of ``near_words`` or more also goes if
+    an earlier such line differs in at most a fifth of its words, or in one.
     """
     texts = documents.select("doc_id", "version", "text").where("doc_id is not null")
-    shared = _shared_halves(texts, near_words)
-    keys = texts.mapInArrow(_key_rows(near_words, shared), f"key long, check long, exact boolean, {_ID}")
-    place = F.struct("doc_id", "line")
-    firsts = (keys.groupBy("key", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n").checkpoint())
-    later = (keys.join(broadcast_if_few(firsts), ["key", "check"]).where(place > F.col("first"))
-             .groupBy("doc_id", "version", "line").agg(F.max("exact").alias("exact"), F.min("first").alias("first")).checkpoint())
-    near = later.where("not exact").drop("exact")
-
-    # The texts of the near lines and of the earlier ones, to compare the words themselves.
-    wanted = (near.select("doc_id", "line").union(near.select("first.*")).groupBy("doc_id")
-              .agg(F.collect_set("line").alias("lines")).checkpoint())
-    found = (texts.join(broadcast_if_few(wanted), "doc_id")
-             .select("doc_id", "version", F.explode("lines").alias("line"), F.split("text", "\n").alias("text"))
-             .select("doc_id", "version", "line", F.get("text", "line").alias("text")).dropna().distinct().checkpoint())
-    pairs = (near.join(found, ["doc_id", "version", "line"])
-             .join(found.select(place.alias("first"), F.col("text").alias("first_text")), "first"))
-    verified = pairs.select("doc_id", "version", "line", "text", "first_text").mapInArrow(_verify, _ID)
-    return later.where("exact").select("doc_id", "version", "line").union(verified)
-
-
-def drop_repeated_lines(documents: DataFrame, near_words: int = 10) -> DataFrame:
+    lines = texts.mapInArrow(_line_rows, f"key long, check long, words int, {', '.join(f'{c} long' for c in _SKETCH)}, {_ID}")
+    classes = (lines.groupBy("key", "check").agg(
+        F.min(F.struct("doc_id", "line", "version")).alias("first"), F.count("*").alias("n"),
+        *[F.min(c).alias(c) for c in ("words", *_SKETCH)]).checkpoint())
+    places = lines.select("key", "check", "doc_id", "version", "line")
+    near = _near_repeats(texts, classes, near_words).withColumn("near", F.lit(True))
+    repeated = (classes.select("key", "check", "first", "n").join(near, "key", "left").where("n > 1 or near")
+                .select("key", "check", "first", F.coalesce("near", F.lit(False)).alias("near")).checkpoint())
+    return (places.join(broadcast_if_few(repeated), ["key", "check"])
+            .where(F.col("near") | (F.struct("doc_id", "line") > F.struct("first.doc_id", "first.line")))
+            .select("doc_id", "version", "line"))
+
+
+def drop_repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
     """``documents`` with the lines of ``repeated_lines`` taken out of the column text, and all other columns as they are.
 
     The earliest line stays, and so do lines without words. A text whose lines all go becomes empty, and its
