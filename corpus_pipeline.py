@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironbook.functions.joins import broadcast_if_few
 from ironbook.llm import bpe, line_dedup, simhash, source_mixing, toxicity
 from ironbook.llm.queries import TOXIC_FROM, byte_bpe, held_out, read
 from ironbook.session import ensure_checkpoint_dir
@@ -32,9 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_few(others), "doc_id", "left_anti").select(docs.columns)
+    return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ironbook.functions.joins import broadcast_if_few
 from ironbook.llm.components import Forest, connected_components
 from ironbook.llm.text import slices
 
@@ -61,7 +62,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) for every row of ``documents`` (doc_id, text), the fingerprint as a signed long.
+    """(doc_id, version, fingerprint) for every row of ``documents`` (doc_id, text), the fingerprint as a signed long.
+
+    ``version`` is a hash of the text and tells apart the texts of one doc_id.
 
     ASCII letters count in lower case, and words end at ASCII white space. A
     text with fewer words than a shingle is one shingle; one without words,
@@ -71,10 +74,11 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             found = np.array([fingerprint(x or b"", shingle_words) for x in texts], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(found.view(np.int64))],
+                                             ["doc_id", "version", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(
+        run, "doc_id long, version long, fingerprint long")
 
 
 def _compare(radius: int):
@@ -142,3 +146,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     named = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
     return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """One row of ``documents`` for each group of near duplicates, with all its columns.
+
+    The row with the smallest doc_id stays, one without a doc_id only if no
+    other has any. Each text of a doc_id belongs to its own group, and of rows
+    that repeat both doc_id and text one stays.
+    """
+    found = fingerprints(documents, shingle_words).checkpoint()
+    classes = found.select("fingerprint", F.col("fingerprint").alias("first_id")).distinct().checkpoint()
+    components = connected_components(near_links(classes, radius))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    rows = (found.join(components, F.col("fingerprint") == F.col("node"), "left")
+            .select("doc_id", "version", F.coalesce("component", "fingerprint").alias("group")))
+    firsts = rows.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    grouped = (rows.join(broadcast_if_few(firsts), "group").groupBy("doc_id", "version")
+               .agg(F.first(~order.eqNullSafe(F.col("first"))).alias("later"), F.count("*").alias("n")).checkpoint())
+
+    texts = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")).select(
+        "row", F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64("row.text").alias("version"))
+
+    def among(left: DataFrame, which: DataFrame, how: str) -> DataFrame:
+        some = broadcast_if_few(which.select(F.col("doc_id").alias("id"), F.col("version").alias("text_version")))
+        return left.join(some, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("text_version")), how)
+
+    repeated = grouped.where("not later and n > 1")
+    kept = among(texts, grouped.where("later or n > 1"), "left_anti")
+    return kept.union(among(texts, repeated, "left_semi").dropDuplicates(["doc_id", "version"])).select("row.*")

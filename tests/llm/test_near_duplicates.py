@@ -61,6 +61,17 @@ def test_simhash_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 400) for _ in range(4))
+    docs = documents(spark, [(1, a), (5, a + " end"), (5, b), (6, c), (6, c), (None, d), (None, d + " end"), (None, a), (7, b)])
+    got = simhash.drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    rows = [(r.doc_id, r.text.removesuffix(" end")) for r in got.collect()]
+    assert len(rows) == 4 and set(rows) == {(1, a), (5, b), (6, c), (None, d)}
+    assert simhash.drop_near_duplicates(docs.where("false")).count() == 0
+
+
 def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE", 20)
     rng = np.random.default_rng(4)
