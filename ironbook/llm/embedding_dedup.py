@@ -108,7 +108,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, recall: floa
     that are null, empty or zero, or have null or non-finite components, are
     linked with nothing, and so are vectors of different lengths. Rows that
     repeat a vec_id count as separate rows. Rows without a vec_id count as
-    links of others; their own component is null unless an equal vector has an id.
+    links of others; a component is null if none of its vectors has an id.
     """
     usable = (F.size("embedding") > 0) & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -120,15 +120,14 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, recall: floa
                               for i in (1, 2)])
     keys = ["key1", "key2"]
     classes = (rows.dropna(subset=["vector"]).groupBy(*keys)
-               .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-               .withColumn("size", F.size("vector")).checkpoint())
-    named = classes.dropna(subset=["id"])
-    bits, tables = tables_for(named.count(), threshold, recall)
+               .agg(F.min("vec_id").alias("name"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+               .withColumn("size", F.size("vector")).withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    bits, tables = tables_for(classes.count(), threshold, recall)
 
     kind = classes.schema["vector"].dataType.simpleString()
-    counts = (named.mapInArrow(_hash(bits, tables, ["size"]), "table int, code long, size int")
+    counts = (classes.mapInArrow(_hash(bits, tables, ["size"]), "table int, code long, size int")
               .groupBy("table", "code", "size").agg(F.ceil(F.count("*") / TILE).alias("parts")).where("parts > 1"))
-    tiles = (named.mapInArrow(_hash(bits, tables, ["size", "id", "copies", "vector"]),
+    tiles = (classes.mapInArrow(_hash(bits, tables, ["size", "id", "copies", "vector"]),
                               f"table int, code long, size int, id long, copies long, vector {kind}")
              .join(counts, ["table", "code", "size"], "left")
              .withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -139,9 +138,11 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, recall: floa
              .applyInArrow(_compare(threshold, bits, tables), "id long, first long, links long").checkpoint())
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    names = (components.join(classes.select("id", "name"), F.col("node") == F.col("id"))
+             .groupBy("component").agg(F.min("name").alias("component_id")))
     known = (classes.drop("vector", "size").join(links, "id", "left")
-             .join(components, F.col("id") == F.col("node"), "left")
+             .join(components.join(names, "component"), F.col("id") == F.col("node"), "left")
              .select(*keys, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "id").alias("component_id")))
+                     F.coalesce("component_id", "name").alias("component_id")))
     return rows.drop("vector").join(known, keys, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))

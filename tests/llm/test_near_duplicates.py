@@ -104,3 +104,11 @@ def test_embedding_tables_reach_the_recall_asked_for():
 
 def test_empty_embeddings(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_without_an_id_count_as_neighbours(spark):
+    rows = [(8, [1.0, 0.0]), (None, [1.0, 0.1]), (3, [1.0, 0.2]), (None, [0.0, 1.0]), (None, [0.1, 1.0]), (9, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(embedding_dedup.near_duplicates(table, 0.99).collect(), key=str)
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (8, 1, 3), (None, 2, 3), (3, 1, 3), (None, 1, None), (None, 1, None), (9, 0, 9)]))
