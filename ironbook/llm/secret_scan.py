@@ -157,23 +157,33 @@ def _learn(rows: list[dict], target: np.ndarray, filters: int, epochs: int, rate
     return SecretModel(*model[:3], float(model[3][0]))
 
 
+def sample(findings: DataFrame, max_rows: int) -> tuple[list[dict], np.ndarray]:
+    """Up to ``max_rows`` different findings of each label, and which of them are kept aside: all with a third of the values."""
+    columns = ("before", "value", "after")
+    different = findings.select(*columns, "secret").dropna().distinct()
+    rows = [x.asDict() for label in (True, False)
+            for x in different.where(F.col("secret") == label).orderBy(F.xxhash64(*columns), *columns).limit(max_rows).collect()]
+    aside: dict[str, bool] = {}
+    for label in (True, False):
+        new = dict.fromkeys(x["value"] for x in rows if x["secret"] == label and x["value"] not in aside)
+        aside |= {value: i % 3 == 0 for i, value in enumerate(new)}
+    return rows, np.array([aside[x["value"]] for x in rows], bool)
+
+
 def fit(findings: DataFrame, recall: float = 0.98, max_rows: int = 2000, filters: int = 16, epochs: int = 12,
         rate: float = 0.01) -> SecretModel | None:
     """Learn from ``findings`` (before, value, after, secret): strings with their context, and whether they are secrets.
 
-    At most ``max_rows`` of each label are used, picked by a hash. A third of
-    them is kept aside and calibrates the probabilities. The threshold is 0.5,
-    or lower if the share ``recall`` of the secrets aside asks for it. Returns
-    None with fewer than six findings of either label, too few to calibrate.
+    At most ``max_rows`` different ones of each label are used, picked by a
+    hash. A third of their values is kept aside and calibrates the
+    probabilities. The threshold is 0.5, or lower if the share ``recall`` of
+    the secrets aside asks for it. Returns None if either label has fewer than
+    two findings aside or four others, too few to calibrate.
     """
-    columns = ("before", "value", "after")
-    findings = findings.dropna(subset=[*columns, "secret"])
-    rows = [x.asDict() for label in (True, False)
-            for x in findings.where(F.col("secret") == label).orderBy(F.xxhash64(*columns), *columns).limit(max_rows).collect()]
+    rows, aside = sample(findings, max_rows)
     target = np.array([float(x["secret"]) for x in rows])
-    if min(target.sum(), len(target) - target.sum()) < 6:
+    if any(np.sum(aside & (target == label)) < 2 or np.sum(~aside & (target == label)) < 4 for label in (0, 1)):
         return None
-    aside = np.arange(len(rows)) % 3 == 0
     model = _learn([x for x, y in zip(rows, aside) if not y], target[~aside], filters, epochs, rate)
     unseen = model.margins([x for x, y in zip(rows, aside) if y])
     slope, offset = calibrate(unseen, target[aside])
