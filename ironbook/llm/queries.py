@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ironbook.llm import (bpe, embedding_dedup, exact_dedup, line_dedup, quality, secret_scan, simhash, source_mixing,
-                          token_counts, toxicity)
+from ironbook.llm import (bpe, embedding_dedup, exact_dedup, license_scan, line_dedup, quality, secret_scan, simhash,
+                          source_mixing, token_counts, toxicity)
 from ironbook.session import ensure_checkpoint_dir
 
 #: A document is flagged as toxic from this probability on.
@@ -114,3 +114,18 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(read(spark, base_dir, "documents")).select("doc_id", "text")
+
+
+def license_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence phrases and notices of every document, with the part of a notice that stands there at best."""
+    found = license_scan.find_licenses(read(spark, base_dir, "documents"))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.covered"), F.lit(0.0))).alias("score"))
