@@ -69,5 +69,6 @@ def write_csv_report(result: DataFrame, levels: Sequence[str], out_dir: str) ->
 def read_csv_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """All tables of a CSV report: (table, member, var_usd, status)."""
     schema = "member string, var_usd string, status string, table string"
-    return (spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(out_dir)
+    # Written as two quotes, an empty field is read as empty text.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": "", "multiLine": True}).csv(out_dir)
             .select("table", *[F.nullif(c, F.lit("")).alias(c) for c in ("member", "var_usd")], "status"))

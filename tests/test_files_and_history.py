@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 
 from ironbook.operators import cleaning, portfolio
-from ironbook.plans import requests
-from ironbook.sources import history, staging
+from ironbook.plans import jobs, requests
+from ironbook.sources import history, report, staging, versions
 from ironbook.streaming import quotes
 from tests.builders import golden, prices_df, quote
 
@@ -43,6 +43,118 @@ def test_restaging_a_streamed_table(spark, tmp_path):
     assert sorted((r["source_book"], r["long_short"]) for r in rows) == [("One", "S"), ("Two", "L")]
 
 
+def test_columns_go_by_each_files_own_header(spark, tmp_path):
+    books, prices, staged = tmp_path / "books", tmp_path / "prices", str(tmp_path / "staged")
+    books.mkdir()
+    prices.mkdir()
+    trader = ["TRADER" if x == "STRATEGY" else x for x in HEADER]
+    write_book(books / "One.csv", HEADER, [ROW])
+    write_book(books / "Two.csv", trader[::-1], [ROW[::-1]])
+    write_book(books / "Three.csv", HEADER[:-1], [ROW[:-1]])
+    header, quoted = ["Price Date", "Maturity", "QuoteValue", "Metal", "Exchange", "Unit", "received_at"], ["1/13/2025", "12/31/2025", "7", "Zinc", "LME", "USD/MT", "2025-01-13T10:00:00Z"]
+    write_book(prices / "a.csv", header, [quoted])
+    write_book(prices / "b.csv", header[::-1], [quoted[::-1]])
+    staging.ingest_raw_files(spark, str(books), str(prices), staged)
+    one, two, three = (*ROW, "One", None), (*ROW[:3], None, *ROW[4:], "Two", ROW[3]), (*ROW[:-1], None, "Three", None)
+    at = dt.datetime(2025, 1, 13, 10)
+
+    def tables(positions, quotes_dir):
+        rows = staging.read_staged_positions(spark, positions)
+        assert rows.columns == [*staging.RAW_POSITION_COLUMNS, "trader"]
+        return sorted(map(tuple, rows.collect()), key=str), [tuple(r) for r in staging.read_staged_prices(spark, quotes_dir).collect()]
+
+    want = sorted([one, two, three], key=str), [(*quoted[:-1], at)] * 2
+    assert tables(f"{staged}/raw_positions.parquet", f"{staged}/raw_prices.parquet") == want
+    streamed = str(tmp_path / "streamed")
+    for _ in range(2):
+        quotes.stage_book_files(spark, str(books), f"{streamed}/positions", str(tmp_path / "c1"))
+        quotes.stage_price_files(spark, str(prices), f"{streamed}/prices", str(tmp_path / "c2"))
+    assert tables(f"{streamed}/positions", f"{streamed}/prices") == want
+    write_book(books / "Twice.csv", [*HEADER, "Unit", "UNIT"], [[*ROW, "", ""]])
+    with pytest.raises(ValueError):
+        staging.read_book_files(spark, str(books / "Twice.csv"))
+
+
+def test_a_book_without_rows_any_more_leaves_the_table(spark, tmp_path):
+    staged = str(tmp_path / "staged")
+    for rows in ([ROW], []):
+        write_book(tmp_path / "One.csv", HEADER, rows)
+        write_book(tmp_path / "Two.csv", HEADER, [ROW])
+        staging.load_book_files(spark, [str(tmp_path / "One.csv"), str(tmp_path / "Two.csv")], staged)
+    assert [r["source_book"] for r in staging.read_staged_positions(spark, staged).collect()] == ["Two"]
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["first write", "second write", "rename", "after the rename"])
+def test_a_stop_at_any_step_leaves_the_old_or_the_new_history(spark, tmp_path, monkeypatch, step):
+    table = str(tmp_path)
+    first = prices_df(spark, [quote("1/13/2025", 100), quote("2/13/2025", 3)])
+    later = prices_df(spark, [quote(day, 200, received=dt.datetime(2025, 3, 1)) for day in ("1/13/2025", "2/13/2025")])
+    history.merge_batches(spark, table, first)
+    before = stored(spark, table)
+    write, rename, writes = versions.Tables._write, versions.create_by_rename, []
+
+    def stopping_write(self, rows, part):
+        written = write(self, rows, part)
+        writes.append(written)
+        if len(writes) == {"first write": 1, "second write": 2}.get(step):
+            raise Stopped
+        return written
+
+    def stopping_rename(spark, path, text):
+        if step == "after the rename":
+            rename(spark, path, text)
+        raise Stopped
+
+    monkeypatch.setattr(versions.Tables, "_write", stopping_write)
+    monkeypatch.setattr(versions, "create_by_rename", stopping_rename)
+    with pytest.raises(Stopped):
+        history.merge_batches(spark, table, later)
+    assert stored(spark, table) == ([(13, 200.0)] * 2 if step == "after the rename" else before)
+    monkeypatch.undo()
+    history.merge_batches(spark, table, later)
+    assert stored(spark, table) == [(13, 200.0)] * 2
+
+
+def test_a_second_writer_from_the_same_version_fails(spark, tmp_path):
+    slow, fast = (versions.Tables(spark, str(tmp_path)) for _ in range(2))
+    for tables, value in ((fast, 1), (slow, 2)):
+        tables.replace("t", spark.range(value, value + 1))
+    fast.commit()
+    with pytest.raises(FileExistsError):
+        slow.commit()
+    assert versions.Tables(spark, str(tmp_path)).read("t", "id long").collect() == [(1,)]
+    for value in range(5):
+        fast.replace("t", spark.range(value))
+        fast.commit()
+    folders = {x.name for x in (tmp_path / "data").iterdir()}
+    assert len(folders) == 3 and fast.read("t", "id long").count() == 4
+
+
+def test_retracted_deliveries_leave_no_trace(spark, tmp_path):
+    table = str(tmp_path)
+
+    def at(day):
+        return dt.datetime(2025, 1, day, 9)
+
+    rows = [quote("1/10/2025", 1, received=at(10)), quote("1/10/2025", 5, received=at(11)), quote("1/11/2025", 6, received=at(11)),
+            quote("1/10/2025", 7, received=at(12)), quote("12/10/2024", 8, received=at(11)), quote("x", 9, received=at(11)), quote("1/12/2025", 3, received=at(12))]
+    everything = prices_df(spark, rows)
+    history.merge_batches(spark, table, everything)
+    whole = stored(spark, table)
+    days = [at(11).date(), at(12).date()]
+    for back in (days[:1], days[:1], days[1:], [dt.date(2020, 1, 1)], []):
+        history.retract_deliveries(spark, table, back)
+    assert stored(spark, table) == [(10, 1.0)] and history.read_quarantine(spark, table).isEmpty()
+    history.merge_batches(spark, table, everything)
+    assert stored(spark, table) == whole == [(10, 7.0), (10, 8.0), (11, 6.0), (12, 3.0)]
+    history.retract_deliveries(spark, table, days[1:])
+    assert stored(spark, table) == [(10, 5.0), (10, 8.0), (11, 6.0)]
+
+
 def stored(spark, table):
     return sorted((r["price_date"].day, r["quote"]) for r in history.read_history(spark, table).collect())
 
@@ -59,7 +171,7 @@ def test_second_delivery_on_one_day_counts(spark, tmp_path):
     assert stored(spark, table) == [(13, 200.0), (14, 7.0)]
     history.merge_quotes(spark, table, first)
     assert stored(spark, table) == [(13, 200.0), (14, 7.0)]
-    assert spark.read.parquet(f"{table}/quarantine").count() == 1
+    assert history.read_quarantine(spark, table).count() == 1
 
 
 def test_restart_goes_on_with_the_first_day_not_merged(spark, tmp_path):
@@ -93,3 +205,15 @@ def test_request_batch_follows_requests_and_data(spark, tmp_path):
     prices = prices.unionByName(prices_df(spark, [quote("1/21/2025", 3), quote("1/21/2025", 50, "Zinc")]))
     assert run([request(1, 0.99)], "2")[1, 0.99] > 500
     assert len(calls) == 3 and run([]) == {}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_csv_report_comes_back_as_written(spark, tmp_path, data_root, name):
+    levels = ("Total", "BUSINESS LINE", " Metal")
+    base = f"{data_root}/{name}"
+    want = report.with_usd(jobs.var_analysis(spark, base, levels=levels)).select("level", "member", "var_usd", "status").collect()
+    tables = {"Total": "Total_VaR", "business_line": "VaR_by_BUSINESS_LINE", "metal": "VaR_by_Metal"}
+    got = jobs.var_report_files(spark, base, levels, str(tmp_path)).collect()
+    assert sorted(map(str, ((r["table"], r["member"], r["var_usd"], r["status"]) for r in got))) == sorted(
+        map(str, ((tables[r["level"]], r["member"], r["var_usd"], r["status"]) for r in want)))
+    assert any(r["member"] is None for r in got)
