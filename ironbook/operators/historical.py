@@ -239,41 +239,66 @@ def rolling_historical_var(held: DataFrame, prices: DataFrame, *, confidence: fl
                            lookback_days: int = 365) -> DataFrame:
     """Historical VaR as of every past quote date at least one lookback after the first.
 
-    Kept dates and P&Ls do not depend on the anchor, so the series is built
-    once. Each P&L (and each doubled date) is then fanned out to the anchors
-    whose window holds it, a bounded equi-join through the calendar: a P&L on
-    date d with previous date p belongs to anchors a with d <= a <= p + lookback.
+    Kept dates and P&Ls do not depend on the anchor, so each portfolio has one
+    array of P&Ls in date order, and a window is a slice of it. Where a slice
+    starts and ends is a running count of kept dates, so no P&L is copied to
+    the anchors that it counts for.
     """
     first = prices.agg(F.min("price_date")).scalar()
     anchors = (prices.select("price_date").distinct()
                .where(F.col("price_date") >= F.date_add(first, lookback_days))
                .select(F.col("price_date").alias("anchor_date")))
-    days = instrument_days(prices)
-    pnl = daily_pnl(value_series(held, prices, lookback_days=None, drop_duplicates=False))
-    reach = F.date_add("prev_date", lookback_days)
-    fanned = pnl.where(reach >= F.col("price_date")).withColumn(
-        "anchor_date", F.explode(F.sequence("price_date", reach))
-    ).join(anchors, "anchor_date")
-    stats = fanned.groupBy("anchor_date", *PORTFOLIO).agg(
-        F.count("pnl").alias("n_obs"),
-        (-F.percentile("pnl", F.lit(1.0 - confidence))).alias("var"),
-    )
-    doubled = days.where(F.col("n_rows") >= 2).select(*INSTRUMENT, "price_date")
-    dup_dates = held.join(doubled, list(INSTRUMENT)).select(*PORTFOLIO, "price_date").distinct()
-    dup = dup_dates.withColumn(
-        "anchor_date", F.explode(F.sequence("price_date", F.date_add("price_date", lookback_days)))
-    ).join(anchors, "anchor_date").select("anchor_date", *PORTFOLIO).distinct().withColumn("duplicate", F.lit(True))
+    series = value_series(held, prices, lookback_days=None, drop_duplicates=False)
     grid = _anchor_grid(portfolios(held).select(*PORTFOLIO), anchors)
-    out = join_portfolio(join_portfolio(grid, stats, "left", ["anchor_date"]), dup, "left", ["anchor_date"])
-    duplicate = F.coalesce(F.col("duplicate"), F.lit(False))
-    n_obs = F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint")
-    out = out.withColumns({"status": status_of(n_obs, duplicate), "n_obs": F.when(~duplicate, n_obs)})
+    # The last day of each window, and the last one before it.
+    edges = F.array(F.struct(F.col("anchor_date").alias("day"), F.lit(True).alias("ends")),
+                    F.struct(F.date_sub("anchor_date", lookback_days + 1).alias("day"), F.lit(False).alias("ends")))
+    rows = series.select(*PORTFOLIO, F.col("price_date").alias("day"), "value").unionByName(
+        grid.select(*PORTFOLIO, "anchor_date", F.inline(edges)), allowMissingColumns=True)
+    order = Window.partitionBy(*PORTFOLIO).orderBy("day")
+    rows = rows.withColumns({
+        "kept": F.count("value").over(order.rangeBetween(Window.unboundedPreceding, 0)),
+        "pnl": F.col("value") - F.last("value", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))})
+
+    def listed(which: Column, *columns: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(which, F.struct(*columns))))
+
+    lines = rows.groupBy(*PORTFOLIO).agg(
+        listed(F.col("pnl").isNotNull(), "day", "pnl")["pnl"].alias("pnls"),
+        F.zip_with(listed(F.col("ends"), "anchor_date", "kept"), listed(~F.col("ends"), "anchor_date", "kept"), lambda end, start: F.struct(
+            end["anchor_date"].alias("anchor_date"), start["kept"].alias("before"), end["kept"].alias("until"))).alias("windows"))
+    doubled = instrument_days(prices).where(F.col("n_rows") >= 2).select(*INSTRUMENT, "price_date")
+    doubled = held.join(doubled, list(INSTRUMENT)).groupBy(*PORTFOLIO).agg(F.collect_set("price_date").alias("doubled"))
+
+    def of_window(window: Column) -> Column:
+        # A window's first kept date has no P&L of its own.
+        n_obs = F.greatest(window["until"] - window["before"] - 1, F.lit(0))
+        pnls = F.sort_array(F.slice("pnls", (window["before"] + 1).cast("int"), n_obs.cast("int")))
+        return F.struct(
+            window["anchor_date"].alias("anchor_date"), n_obs.alias("n_obs"), (-sorted_quantile(pnls, 1.0 - confidence)).alias("var"),
+            F.exists("doubled", lambda day: day.between(F.date_sub(window["anchor_date"], lookback_days), window["anchor_date"])).alias("duplicate"))
+
+    out = join_portfolio(lines, doubled, "left").select(*PORTFOLIO, F.inline(F.transform("windows", of_window)))
+    duplicate = F.coalesce("duplicate", F.lit(False))
+    out = out.withColumns({"status": status_of(F.col("n_obs"), duplicate), "n_obs": F.when(~duplicate, F.col("n_obs"))})
     return out.select(
         "anchor_date", *PORTFOLIO, "n_obs",
         F.when(F.col("status") == "ok", F.col("var")).alias("var"), "status",
     )
 
 
+def sorted_quantile(values: Column, q: float) -> Column:
+    """The quantile of an ascending array, between two values in proportion to its place; NULL if it is empty."""
+    def of(x: Column) -> Column:
+        place = (F.size(x) - 1) * q
+        low, high = F.floor(place), F.ceil(place)
+        between = (high - place) * F.get(x, low.cast("int")) + (place - low) * F.get(x, high.cast("int"))
+        return F.when(low == high, F.get(x, low.cast("int"))).otherwise(between)
+
+    # As the variable of a lambda, the array is made once.
+    return F.get(F.transform(F.array(values), of), F.lit(0))
+
+
 def _anchor_grid(groups: DataFrame, anchors: DataFrame) -> DataFrame:
     """Every portfolio paired with every anchor date: the shape of the rolling result.
 

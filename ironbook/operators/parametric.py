@@ -17,9 +17,11 @@ has started are dropped, and returns start on the second remaining date.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ from ironbook.operators.portfolio import (
 )
 
 
+#: The instruments of a portfolio are spread over so many groups where they need its calendar.
+_SLOTS = 64
+#: Return vectors that are multiplied with as many others at once.
+_BLOCK = 256
+_COVARIANCE = ("level string, member string, metal_a string, maturity_month_a date, exchange_a string, "
+               "metal_b string, maturity_month_b date, exchange_b string, n_obs long, cov double")
+
+
 def z_score(confidence: float) -> float:
     """Standard normal quantile at the confidence level."""
     return NormalDist().inv_cdf(confidence)
@@ -72,22 +82,24 @@ def filled_panel(history: DataFrame) -> DataFrame:
     Output rows: (level, member, instrument, price_date, price, ret, prev_price).
     The calendar of a portfolio is the set of dates on which any of its
     instruments has a quote, one array of at most lookback + 1 dates. The
-    arrays are a small table, so a portfolio of very many instruments doesn't
-    meet in one task to get its grid.
+    instruments of a portfolio are dealt to slots, and each slot in use gets a
+    copy of the calendar. So a portfolio of very many instruments gets its grid
+    in many tasks, and a small one has one copy.
     """
-    quoted = history.where(F.col("n_quotes") > 0)
-    calendar = quoted.groupBy(*PORTFOLIO).agg(F.collect_set("price_date").alias("dates"))
-    used = quoted.groupBy(*PORTFOLIO, *INSTRUMENT).agg(F.min("price_date").alias("first_date"))
+    quoted = history.where(F.col("n_quotes") > 0).withColumn("slot", F.pmod(F.xxhash64(*INSTRUMENT), F.lit(_SLOTS)))
+    used = quoted.groupBy(*PORTFOLIO, "slot", *INSTRUMENT).agg(F.min("price_date").alias("first_date"))
+    calendar = quoted.groupBy(*PORTFOLIO).agg(F.collect_set("price_date").alias("dates"), F.collect_set("slot").alias("slots"))
     start = used.groupBy(*PORTFOLIO).agg(F.max("first_date").alias("start_date"))
-    grid = join_portfolio(used.select(*PORTFOLIO, *INSTRUMENT), calendar).select(
-        *PORTFOLIO, *INSTRUMENT, F.explode("dates").alias("price_date"))
+    calendar = join_portfolio(calendar, start).select(*PORTFOLIO, "dates", "start_date", F.explode("slots").alias("slot"))
+    grid = join_portfolio(used.select(*PORTFOLIO, "slot", *INSTRUMENT), calendar, extra=["slot"]).select(
+        *PORTFOLIO, *INSTRUMENT, "start_date", F.explode("dates").alias("price_date"))
     quotes = quoted.select(*PORTFOLIO, *INSTRUMENT, "price_date", "mt_quote")
     grid = join_portfolio(grid, quotes, "left", [*INSTRUMENT, "price_date"])
     line = Window.partitionBy(*PORTFOLIO, *INSTRUMENT).orderBy("price_date")
     filled = grid.withColumn(
         "price", F.last("mt_quote", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, 0))
     )
-    filled = join_portfolio(filled, start).where(F.col("price_date") >= F.col("start_date"))
+    filled = filled.where(F.col("price_date") >= F.col("start_date"))
     prev = F.lag("price").over(line)
     filled = filled.withColumn("prev_price", prev)
     ret = F.when(F.col("prev_price") != 0, F.col("price") / F.col("prev_price") - 1.0)
@@ -98,6 +110,15 @@ def _doubled(history: DataFrame) -> DataFrame:
     return history.where(F.col("n_rows") >= 2).select(*PORTFOLIO).distinct().withColumn("duplicate", F.lit(True))
 
 
+def baskets(held: DataFrame) -> DataFrame:
+    """(level, member, basket): portfolios that hold the same instruments have the same basket."""
+    def total(salt: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(salt), *INSTRUMENT).cast("decimal(38,0)"))
+
+    instruments = held.select(*PORTFOLIO, *INSTRUMENT).distinct()
+    return instruments.groupBy(*PORTFOLIO).agg(F.concat_ws(" ", F.count(F.lit(1)), total(0), total(1)).alias("basket"))
+
+
 def _weighted_returns(held: DataFrame, prices: DataFrame, lookback_days: int):
     """Shared steps of parametric VaR: totals, weighted panel rows, per-portfolio statistics and flags.
 
@@ -106,12 +127,17 @@ def _weighted_returns(held: DataFrame, prices: DataFrame, lookback_days: int):
     portfolio return per date, and ``assembled`` one row per portfolio with
     everything the status and VaR need.
     """
-    history = materialize(portfolio_history(held, prices, lookback_days))
-    panel = filled_panel(history)
+    named = materialize(baskets(held))
+    # Histories and panels depend on the instruments only, so each distinct set is filled once, as a portfolio of its own.
+    sets = join_portfolio(held.select(*PORTFOLIO, *INSTRUMENT), named).select(
+        F.lit("basket").alias("level"), F.col("basket").alias("member"), *INSTRUMENT).distinct()
+    history = materialize(portfolio_history(sets, prices, lookback_days))
+    panel = filled_panel(history).where(F.col("prev_price").isNotNull()).select(
+        F.col("member").alias("basket"), *INSTRUMENT, "price_date", "ret", "prev_price")
     priced = priced_holdings(held, prices)
     totals = exposure_totals(held, priced=priced)
     weights = asset_weights(held, priced=priced, totals=totals).select(*PORTFOLIO, *INSTRUMENT, "weight")
-    weighted = join_portfolio(panel.where(F.col("prev_price").isNotNull()), weights, "left", list(INSTRUMENT))
+    weighted = join_portfolio(weights, named).join(panel, ["basket", *INSTRUMENT]).drop("basket")
     port = weighted.groupBy(*PORTFOLIO, "price_date").agg(
         F.sum(F.col("weight") * F.col("ret")).alias("port_ret"),
         F.max(F.when(F.col("prev_price") == 0, F.lit(1)).otherwise(F.lit(0))).alias("zero_prev"),
@@ -121,7 +147,8 @@ def _weighted_returns(held: DataFrame, prices: DataFrame, lookback_days: int):
         F.stddev_samp("port_ret").alias("sigma"),
         F.max("zero_prev").alias("zero_price"),
     )
-    assembled = join_portfolio(join_portfolio(totals, stats, "left"), _doubled(history), "left")
+    doubled = named.join(_doubled(history).select(F.col("member").alias("basket"), "duplicate"), "basket").drop("basket")
+    assembled = join_portfolio(join_portfolio(totals, stats, "left"), doubled, "left")
     return totals, weighted, port, assembled
 
 
@@ -165,33 +192,53 @@ def filled_return_panel(held: DataFrame, prices: DataFrame, lookback_days: int =
     return panel.select(*PORTFOLIO, *INSTRUMENT, "price_date", "price", "ret")
 
 
+def _pairwise_covariance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Covariances of all vectors in ``rows`` with all in ``others``, over the dates on which both have a return."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            sides, shifted, known = [], [], []
+            for name in ("rows", "others"):
+                vectors = batch.column(name)[i].values
+                returns = vectors.field("returns")
+                flat = returns.flatten()
+                mask = flat.is_valid().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(float)
+                values = flat.fill_null(0.0).to_numpy(zero_copy_only=False).reshape(mask.shape)
+                # Covariances don't depend on a constant, and are more exact for values around zero.
+                mean = values.sum(axis=1, keepdims=True) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+                sides.append(vectors)
+                shifted.append((values - mean) * mask)
+                known.append(mask)
+            n_obs = known[0] @ known[1].T
+            sums = (shifted[0] @ known[1].T) * (known[0] @ shifted[1].T)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                cov = (shifted[0] @ shifted[1].T - sums / n_obs) / (n_obs - 1)
+            a, b = (pa.array(x.ravel()) for x in np.indices(n_obs.shape))
+            keys = [side.field(c).take(at) for side, at in zip(sides, (a, b)) for c in INSTRUMENT]
+            names = [pa.repeat(batch.column(c)[i], n_obs.size) for c in PORTFOLIO]
+            yield pa.RecordBatch.from_arrays(
+                [*names, *keys, pa.array(n_obs.ravel().astype(np.int64)), pa.array(cov.ravel(), mask=n_obs.ravel() < 2)],
+                [*PORTFOLIO, *[f"{c}_{x}" for x in "ab" for c in INSTRUMENT], "n_obs", "cov"])
+
+
 def return_covariance(panel: DataFrame) -> DataFrame:
     """Sample covariance of returns for every ordered instrument pair of each portfolio.
 
-    The pair grid is a self-join on (portfolio, date): quadratic in the
-    instruments of one portfolio, so it is meant for portfolios whose matrix
-    is actually wanted, not for wide breakdowns.
+    The panel is complete, so an instrument's returns are one vector over the
+    portfolio's dates. Vectors are multiplied in blocks, each pair of blocks by
+    itself: there is a row for each pair of instruments, as the result has, but
+    none for their single dates. Null and missing returns count for no pair.
     """
-    rets = panel.where(F.col("ret").isNotNull()).select(*PORTFOLIO, *INSTRUMENT, "price_date", "ret")
-    a = rets.select(*PORTFOLIO, "price_date", *[F.col(c).alias(f"{c}_a") for c in INSTRUMENT], F.col("ret").alias("ret_a"))
-    b = rets.select(*PORTFOLIO, "price_date", *[F.col(c).alias(f"{c}_b") for c in INSTRUMENT], F.col("ret").alias("ret_b"))
-    pairs = join_portfolio(a, b, "inner", ["price_date"])
-    keys_a = [f"{c}_a" for c in INSTRUMENT]
-    keys_b = [f"{c}_b" for c in INSTRUMENT]
-    cov = pairs.groupBy(*PORTFOLIO, *keys_a, *keys_b).agg(
-        F.count(F.lit(1)).alias("n_obs"),
-        F.covar_samp("ret_a", "ret_b").alias("cov"),
-    )
-    instruments = panel.select(*PORTFOLIO, *INSTRUMENT).distinct()
-    ia = instruments.select(*PORTFOLIO, *[F.col(c).alias(f"{c}_a") for c in INSTRUMENT])
-    ib = instruments.select(*PORTFOLIO, *[F.col(c).alias(f"{c}_b") for c in INSTRUMENT])
-    grid = join_portfolio(ia, ib)
-    out = join_portfolio(grid, cov, "left", [*keys_a, *keys_b])
-    n_obs = F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint")
-    return out.select(
-        *PORTFOLIO, *keys_a, *keys_b, n_obs.alias("n_obs"),
-        F.when(n_obs >= 2, F.col("cov")).alias("cov"),
-    )
+    ordered = F.array_sort(F.collect_list(F.struct("price_date", "ret")))
+    vectors = panel.groupBy(*PORTFOLIO, *INSTRUMENT).agg(ordered["ret"].alias("returns"))
+    # Only the names of a portfolio's instruments are numbered together.
+    number = F.row_number().over(Window.partitionBy(*PORTFOLIO).orderBy(*INSTRUMENT)) - 1
+    numbered = panel.select(*PORTFOLIO, *INSTRUMENT).distinct().withColumn("block", F.floor(number / _BLOCK))
+    last = numbered.groupBy(*PORTFOLIO).agg(F.max("block").alias("last"))
+    blocks = materialize(join_portfolio(vectors, numbered, extra=INSTRUMENT).groupBy(*PORTFOLIO, "block").agg(
+        F.collect_list(F.struct(*INSTRUMENT, "returns")).alias("rows")))
+    left = join_portfolio(blocks, last).select(*PORTFOLIO, "rows", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"))
+    pairs = join_portfolio(left, blocks.withColumnRenamed("rows", "others"), extra=["block"])
+    return pairs.select(*PORTFOLIO, "rows", "others").mapInArrow(_pairwise_covariance, _COVARIANCE)
 
 
 def parametric_var_matrix_form(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99,
@@ -248,18 +295,42 @@ def parametric_history_summary(held: DataFrame, prices: DataFrame, lookback_days
     )
 
 
+def _labelled_quotes(prices: DataFrame) -> DataFrame:
+    """(label, price_date, mt_quote): each instrument's quote of the day, of several contracts that of the latest maturity."""
+    from ironbook.functions.parsing import instrument_label
+
+    per_day = prices.where(F.col("mt_quote").isNotNull()).groupBy(*INSTRUMENT, "price_date").agg(
+        F.max_by("mt_quote", F.struct("maturity", "mt_quote")).alias("mt_quote"))
+    return per_day.select(instrument_label(*INSTRUMENT).alias("label"), "price_date", "mt_quote")
+
+
 def price_panel_wide(prices: DataFrame) -> DataFrame:
     """Quote history as a date-by-instrument matrix: one row per date, one column per instrument label.
 
-    The column count is the number of quoted instruments (hundreds at most),
-    and Spark finds the labels itself before pivoting.
+    Spark finds the labels itself before pivoting, and takes up to 10,000. For
+    more instruments there is ``price_panel_blocks``.
     """
-    from ironbook.functions.parsing import instrument_label
+    return _labelled_quotes(prices).groupBy("price_date").pivot("label").agg(F.first("mt_quote"))
 
-    per_day = prices.where(F.col("mt_quote").isNotNull()).groupBy(*INSTRUMENT, "price_date").agg(
-        F.max("mt_quote").alias("mt_quote"))
-    labelled = per_day.withColumn("label", instrument_label(*INSTRUMENT))
-    return labelled.groupBy("price_date").pivot("label").agg(F.first("mt_quote"))
+
+def price_panel_blocks(prices: DataFrame, width: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """The matrix of ``price_panel_wide`` for any number of instruments, as (catalog, blocks).
+
+    The catalog says in which block a label is, and at which place there:
+    (label, block, place). A row of ``blocks`` has the quotes of one date for up
+    to ``width`` labels, in the order of their places, NULL where a label has none:
+    (price_date, block, quotes).
+    """
+    quotes = materialize(_labelled_quotes(prices))
+    number = F.row_number().over(Window.orderBy("label")) - 1
+    catalog = materialize(quotes.select("label").distinct().select(
+        "label", F.floor(number / width).alias("block"), (number % width).alias("place")))
+    sizes = catalog.groupBy("block").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    rows = quotes.join(catalog, "label").groupBy("price_date", "block").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "mt_quote"))).alias("by_place"))
+    blocks = rows.join(sizes, "block").select("price_date", "block", F.transform(
+        F.sequence(F.lit(0), F.col("size") - 1), lambda place: F.element_at("by_place", place)).alias("quotes"))
+    return catalog, blocks
 
 
 def var_contributions(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99,

@@ -22,6 +22,7 @@ from ironbook.operators.parametric import round_cents
 from ironbook.operators.portfolio import PORTFOLIO, TOTAL, join_portfolio
 from ironbook.operators.pricing import join_instruments
 from ironbook.operators.quality import OUTLIER_THRESHOLD
+from ironbook.session import materialize
 
 
 def stressed_var(held: DataFrame, prices: DataFrame, start: dt.date | str, end: dt.date | str,
@@ -79,34 +80,55 @@ def pnl_explain(held: DataFrame, prices: DataFrame, lookback_days: int = 365) ->
         round_cents(F.col("net_tons") * (F.col("quote") - F.col("prev_quote"))).alias("pnl"))
 
 
-def without_members(held: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Holdings of the whole book less each member of the levels, as portfolios of the same names.
+def _sums_by_day(held: DataFrame, days: DataFrame) -> DataFrame:
+    """Value and number of priced position rows of each portfolio on every quoted date."""
+    return held.join(days.where("n_quotes > 0"), list(INSTRUMENT)).groupBy(*PORTFOLIO, "price_date").agg(
+        F.sum(F.col("net_volume") * F.col("mt_quote")).alias("value"), F.sum("n_positions").alias("n_priced"))
 
-    ``held`` must cover ``Total`` and the levels. Holdings are sums, so the
-    rest of the book is a difference; instruments held by the member alone
-    drop out.
+
+def _sums(held: DataFrame, days: DataFrame) -> DataFrame:
+    """Position rows of each portfolio, and those of them in instruments with a doubled quote."""
+    twice = days.where("n_rows >= 2").select(*INSTRUMENT).distinct().withColumn("twice", F.lit(True))
+    return held.join(twice, list(INSTRUMENT), "left").groupBy(*PORTFOLIO).agg(
+        F.sum("n_positions").alias("n_positions"), F.sum(F.when(F.col("twice"), F.col("n_positions")).otherwise(0)).alias("n_doubled"))
+
+
+def series_without_members(held: DataFrame, prices: DataFrame, levels: Sequence[str], lookback_days: int = 365) -> DataFrame:
+    """The value of the whole book less each member of the levels, on the dates on which all that is left is priced.
+
+    ``held`` must cover ``Total`` and the levels. Values, priced rows and
+    doubled rows are sums over positions, so those of the rest are the book's
+    less the member's: it takes a row per member and date, and never the book's
+    instruments for each member. Where a doubled quote or nothing at all is
+    left, there are no rows.
     """
-    members = held.where(F.col("level").isin(*levels))
-    names = members.select(F.struct(*PORTFOLIO).alias("name")).distinct().agg(F.collect_list("name")).scalar()
-    everything = held.where(F.col("level") == TOTAL).select(
-        F.inline(names), *INSTRUMENT, "n_positions", "net_volume")
-    own = members.select(*PORTFOLIO, *INSTRUMENT, F.col("n_positions").alias("own_n"), F.col("net_volume").alias("own_net"))
-    out = join_portfolio(everything, own, "left", INSTRUMENT)
-    return out.select(
-        *PORTFOLIO, *INSTRUMENT, (F.col("n_positions") - F.coalesce("own_n", F.lit(0))).alias("n_positions"),
-        (F.col("net_volume") - F.coalesce("own_net", F.lit(0.0))).alias("net_volume")).where("n_positions > 0")
+    days = materialize(in_window(instrument_days(prices), history_anchor(prices), lookback_days))
+    by_day, sums = _sums_by_day(held, days), _sums(held, days)
+    is_total = F.col("level") == TOTAL
+    book = sums.where(is_total)
+    members = sums.where(F.col("level").isin(*levels)).select(
+        *PORTFOLIO, *[(book.agg(F.max(c)).scalar() - F.col(c)).alias(c) for c in ("n_positions", "n_doubled")])
+    # At most one entry for each date of the window.
+    dates = by_day.where(is_total).agg(F.collect_list(F.struct("price_date", "value", "n_priced"))).scalar()
+    rest = members.where("n_positions > 0 and n_doubled = 0").select(*PORTFOLIO, "n_positions", F.inline(dates))
+    own = by_day.where(F.col("level").isin(*levels)).select(
+        *PORTFOLIO, "price_date", F.col("value").alias("own_value"), F.col("n_priced").alias("own_priced"))
+    out = join_portfolio(rest, own, "left", ["price_date"]).withColumns({
+        "value": F.col("value") - F.coalesce("own_value", F.lit(0.0)), "n_priced": F.col("n_priced") - F.coalesce("own_priced", F.lit(0))})
+    return out.where("n_priced = n_positions").select(*PORTFOLIO, "price_date", "value", "n_positions")
 
 
 def incremental_var(held: DataFrame, prices: DataFrame, levels: Sequence[str], confidence: float = 0.99,
                     lookback_days: int = 365) -> DataFrame:
     """What each member adds to the whole book's VaR: that VaR less the VaR of the book without the member."""
     alone = historical_var(held, prices, confidence=confidence, lookback_days=lookback_days)
-    rest = historical_var(without_members(held, levels), prices, confidence=confidence, lookback_days=lookback_days)
+    rest = daily_pnl(series_without_members(held, prices, levels, lookback_days)).groupBy(*PORTFOLIO).agg(
+        (-F.percentile("pnl", F.lit(1.0 - confidence))).alias("var_without"))
     total = alone.where(F.col("level") == TOTAL).agg(F.max("var")).scalar()
     members = alone.where(F.col("level").isin(*levels)).select(*PORTFOLIO, F.col("var").alias("standalone_var"))
-    out = join_portfolio(members, rest.select(*PORTFOLIO, F.col("var").alias("var_without")), "left")
-    return out.select(*PORTFOLIO, total.alias("total_var"), "standalone_var", "var_without",
-                      round_cents(total - F.col("var_without")).alias("incremental_var"))
+    return join_portfolio(members, rest, "left").select(
+        *PORTFOLIO, total.alias("total_var"), "standalone_var", "var_without",
+        round_cents(total - F.col("var_without")).alias("incremental_var"))
 
 
 def position_size_outliers(positions: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
