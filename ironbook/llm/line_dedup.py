@@ -4,16 +4,19 @@ A line nearly repeats an earlier one if changing up to a fifth of its words
 (one at least) makes them equal. An edit changes at most two pairs of
 neighbouring words, so two near lines keep some pairs in common. If all lines
 list their pairs in one order, two near lines even share one among the first of
-each. The order puts rare pairs first, so few other lines share those, and
-lines that do are compared word by word. No near line is missed.
-
-The first line with a pair is compared with all others that have it. That
-settles most copies of a common line; only the lines that are left are
-compared with all earlier ones.
+each. The order puts rare pairs first, so few other lines share those. No near
+line is missed.
+
+Each listed pair carries the line's place, its length and a small sketch of its
+words. Lines that share a pair meet in one group, where length and sketch rule
+out nearly all that aren't near. Only the others are compared word by word:
+first with the earliest line that may be near, which settles most copies of a
+common line, and the few that are left with all earlier ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,14 +27,19 @@ from pyspark.sql import functions as F
 
 from ironbook.functions.joins import broadcast_if_few
 from ironbook.llm.text import mix, powers, slices, span_hashes, utf8, words
+from ironbook.session import ensure_checkpoint_dir
 
 #: Word pairs are counted in 2^18 classes; counts only set the order of pairs, and never which lines are near.
 _COUNT_BITS = 18
-#: Hashes of pairs have 40 bits; the upper 8 name the group in which they are compared.
-_PART_BITS, _PAIR_BITS = 8, 40
+#: Pairs that meet in one group, about.
+_GROUP = 1 << 20
+#: Up to so many lines with one pair are listed with all others at once.
+_FEW = 64
+_WIDE = ("s0", "s1", "s2", "s3")
 _OTHER_THAN_LINE_END = np.arange(256) == 10
-_ID = "doc_id long, version long, line int"
-_SKETCH = ("s0", "s1", "s2", "s3")
+#: What is known of a line for each of its rarest pairs; the longest lines count as 65,535 words.
+_ENTRY = {"pair": np.uint32, "doc_id": np.int64, "line": np.int32, "sketch": np.uint64, "words": np.uint16}
+_MEMBERS = "pair long, doc_id long, line int, sketch long, words int, first struct<doc_id: long, line: int>"
 
 
 class Lines(NamedTuple):
@@ -112,56 +120,127 @@ def _rarest_pairs(lines: Lines, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     size = lines.ends - lines.starts
     enough = np.maximum(2 * edits_allowed(size) + 1, 2 * edits_allowed(size + 1))
     first = np.arange(len(line)) - np.searchsorted(line, line) < enough[line]
-    return line[first], mix(rank[first]) >> np.uint64(64 - _PAIR_BITS)
+    return line[first], mix(rank[first])
+
+
+def _by_bytes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on: bytes that hardly vary compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_bytes(parts: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel() for x in parts])
+
 
+def _sketches(lines: Lines) -> np.ndarray:
+    """64 bits for each line: which of 64 classes hold an odd number of its words."""
+    at = np.arange(len(lines.sums) - 1)
+    bits = np.uint64(1) << (mix(lines.value(at, at + 1)) >> np.uint64(58))
+    odd = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
+    return odd[lines.ends] ^ odd[lines.starts]
 
-def _pair_rows(near_words: int, counts: np.ndarray):
-    """(part, pairs, keys): the rarest pairs of all lines and the keys of their lines, packed by the pairs' upper bits."""
+
+def _pair_rows(near_words: int, counts: np.ndarray, group_bits: int):
+    """(part, one column of packed values for each field of an entry): the rarest pairs of all lines, by their upper bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = _lines(batch.column("text"), near_words)
-            keys, first = np.unique(mix(lines.value(lines.starts, lines.ends)), return_index=True)
-            line, pair = _rarest_pairs(lines.take(first), counts)
+            # Of equal lines in these documents, only the earliest can be near to others: the rest are repeats.
+            doc_id = batch.column("doc_id").to_numpy()[lines.document]
+            order = np.lexsort((lines.number, doc_id))
+            earliest = order[np.unique(mix(lines.value(lines.starts, lines.ends))[order], return_index=True)[1]]
+            lines, doc_id = lines.take(earliest), doc_id[earliest]
+            line, pair = _rarest_pairs(lines, counts)
             order = np.argsort(pair)
-            pair, key = pair[order], keys[line[order]]
-            cuts = np.searchsorted(pair >> np.uint64(_PAIR_BITS - _PART_BITS), np.arange((1 << _PART_BITS) + 1))
+            pair, line = pair[order], line[order]
+            fields = {"pair": pair >> np.uint64(32 - group_bits), "doc_id": doc_id[line], "line": lines.number[line],
+                      "sketch": _sketches(lines)[line], "words": np.minimum(lines.ends - lines.starts, 65535)[line]}
+            fields = [fields[name].astype(kind) for name, kind in _ENTRY.items()]
+            cuts = np.searchsorted(pair >> np.uint64(64 - group_bits), np.arange((1 << group_bits) + 1))
             some = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(some.astype(np.int32)), *(pa.array([x[cuts[i]:cuts[i + 1]].tobytes() for i in some], pa.binary())
-                                                    for x in (pair.astype(np.uint32), key))], ["part", "pairs", "keys"])
+                [pa.array(some.astype(np.int32)), *(pa.array([_by_bytes(x[cuts[i]:cuts[i + 1]]) for i in some], pa.binary()) for x in fields)],
+                ["part", *_ENTRY])
 
     return run
 
 
-def _shared_pairs(part: tuple, rows: pa.Table) -> pa.Table:
-    """(pair, key) for the pairs of different lines."""
-    pair, key = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("pairs", np.uint32), ("keys", np.int64)))
-    order = np.lexsort((key, pair))
-    pair, key = pair[order], key[order]
-    new = np.ones(len(pair), bool)
-    new[1:] = (pair[1:] != pair[:-1]) | (key[1:] != key[:-1])
-    pair, key = pair[new], key[new]
-    equal = np.concatenate([[False], pair[1:] == pair[:-1], [False]])
-    shared = equal[1:] | equal[:-1]
-    return pa.table({"pair": pair[shared].astype(np.int64) + (part[0].as_py() << 32), "key": key[shared]})
+def _may_be_near(words: np.ndarray, sketch: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether the lines y can be within the edits that the lines x allow; an edit changes the classes of two words at most."""
+    most = edits_allowed(words[x])
+    return (np.abs(words[x] - words[y]) <= most) & (np.bitwise_count(sketch[x] ^ sketch[y]) <= 2 * most)
+
+
+def _members(part: tuple, rows: pa.Table) -> pa.Table:
+    """Lines with an earlier one (``first``) that has the same pair and that they may be near to.
+
+    Few lines with a pair are listed with each such earlier one, without the
+    pair. Of many, each is listed with the earliest only, and the pair tells
+    which others there are; those without an earlier one have none in ``first``.
+    """
+    pair, doc_id, line, sketch, n_words = (_from_bytes(rows.column(name).to_pylist(), kind) for name, kind in _ENTRY.items())
+    order = np.lexsort((line, doc_id, pair))
+    pair, doc_id, line, sketch, n_words = (x[order] for x in (pair, doc_id, line, sketch, n_words))
+    n_words = n_words.astype(np.int32)
+    begin = np.searchsorted(pair, pair)
+    rank, many = np.arange(len(pair)) - begin, np.searchsorted(pair, pair, "right") - begin > _FEW
+    first, member = np.full(len(pair), -1), np.zeros(len(pair), bool)
+    later, back, listed = np.flatnonzero(rank > 0), 1, []
+    while len(later):
+        near = later[_may_be_near(n_words, sketch, later, later - back)]
+        near = near[(doc_id[near] != doc_id[near - back]) | (line[near] != line[near - back])]
+        some = near[~many[near]]
+        listed.append((some, some - back))
+        near = near[many[near]]
+        first[near] = near - back
+        member[near] = member[near - back] = True
+        back += 1
+        later = later[rank[later] >= back]
+    some = np.flatnonzero(member)
+    x, y = (np.concatenate(v) for v in zip((some, first[some]), *listed))
+    shared = np.arange(len(x)) < len(some)
+    place = pa.StructArray.from_arrays([pa.array(v[y]) for v in (doc_id, line)], ["doc_id", "line"], mask=pa.array(y < 0))
+    return pa.table({"pair": pa.array(pair[x].astype(np.int64) + (part[0].as_py() << 32), mask=~shared), "doc_id": doc_id[x], "line": line[x],
+                     "sketch": sketch[x].view(np.int64), "words": n_words[x], "first": place})
+
+
+def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines with a wider sketch: which of 256 classes hold an odd number of their words."""
+    for batch in slices(batches):
+        lines = _lines(batch.column("text"), 1)
+        wanted = batch.column("lines")
+        span = int(lines.number.max(initial=0)) + 1
+        asked = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy())) * span + np.minimum(wanted.flatten().to_numpy(), span - 1)
+        kind = mix(lines.value(at := np.arange(len(lines.sums) - 1), at + 1)) >> np.uint64(56)
+        bit = np.uint64(1) << (kind & np.uint64(63))
+        lines = lines.take(np.flatnonzero(np.isin(lines.document * span + lines.number, asked)))
+        odd = [np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(kind >> np.uint64(6) == i, bit, np.uint64(0)))])
+               for i in range(4)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(lines.document)), pa.array(lines.number.astype(np.int32)), pa.array((lines.ends - lines.starts).astype(np.int32)),
+             *(pa.array((x[lines.ends] ^ x[lines.starts]).view(np.int64)) for x in odd)], ["doc_id", "line", "words", *_WIDE])
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with words: two hashes, its number of words, which of 256 classes hold an odd number of them, and its place."""
+    """Every line with words: two hashes and its place. Lines that repeat one of the same batch are marked and have their own hashes."""
     for batch in slices(batches):
         lines, other = (_lines(batch.column("text"), 1, kind) for kind in (0, 1))
         if not len(lines.starts):
             continue
         key, check = (mix(x.value(x.starts, x.ends)).view(np.int64) for x in (lines, other))
-        at = np.arange(len(lines.sums) - 1)
-        kind = mix(lines.value(at, at + 1)) >> np.uint64(56)
-        bit = np.uint64(1) << (kind & np.uint64(63))
-        sketch = [np.bitwise_xor.reduceat(np.where(kind >> np.uint64(6) == i, bit, np.uint64(0)), lines.starts) for i in range(4)]
-        place = pa.array(lines.document)
+        doc_id, version = (batch.column(c).to_numpy()[lines.document] for c in ("doc_id", "version"))
+        order = np.lexsort((version, lines.number, doc_id, check, key))
+        same = np.append(False, (key[order][1:] == key[order][:-1]) & (check[order][1:] == check[order][:-1]))
+        # Lines at one place are texts of the same document, which don't repeat each other.
+        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+        again = same & ((doc_id[order] != doc_id[order][head]) | (lines.number[order] != lines.number[order][head]))
+        repeated = np.zeros(len(order), bool)
+        repeated[order[again]] = True
+        key = np.where(repeated, mix((doc_id * 31 + lines.number).view(np.uint64)).view(np.int64), key)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key), pa.array(check), pa.array((lines.ends - lines.starts).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in sketch),
-             batch.column("doc_id").take(place), batch.column("version").take(place), pa.array(lines.number.astype(np.int32))],
-            ["key", "check", "words", *_SKETCH, "doc_id", "version", "line"])
+            [pa.array(x) for x in (key, check, doc_id, version, lines.number.astype(np.int32), repeated)],
+            ["key", "check", "doc_id", "version", "line", "repeated"])
 
 
 def within_edits(a: list, b: list, most: int) -> bool:
@@ -198,47 +277,71 @@ def within_edits(a: list, b: list, most: int) -> bool:
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())
-        near = [within_edits(x, y, int(edits_allowed(len(x)))) for x, y in ((_words(a), _words(b)) for a, b in texts)]
-        yield batch.select(["key"]).filter(pa.array(near, pa.bool_()))
-
-
-def _words(text: str) -> list[bytes]:
-    return text.encode().split()
-
-
-def _near(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The keys of ``pairs`` (key, other) whose line is near the other one, which stands earlier."""
-    other = classes.select(*[F.col(c).alias(f"other_{c}") for c in ("key", "first", "words", *_SKETCH)])
-    allowed = F.greatest(F.lit(1), F.floor(F.col("words") / 5))
-    # An edit changes the classes of two words at most.
-    differ: Column = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in _SKETCH), F.lit(0))
-    close = (pairs.join(classes, "key").join(other, F.col("other") == F.col("other_key"))
-             .where((F.abs(F.col("words") - F.col("other_words")) <= allowed) & (differ <= 2 * allowed))
-             .select("key", "first", "other_first").checkpoint())
-    wanted = (close.select("first.*").union(close.select("other_first.*")).groupBy("doc_id", "version")
-              .agg(F.collect_set("line").alias("lines")).checkpoint())
-    found = (texts.join(broadcast_if_few(wanted), ["doc_id", "version"])
-             .select("doc_id", "version", "lines", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        near = [within_edits(x, y, int(edits_allowed(len(x)))) for x, y in ((a.encode().split(), b.encode().split()) for a, b in texts)]
+        yield batch.drop_columns(["text", "other_text"]).append_column("near", pa.array(near, pa.bool_()))
+
+
+def _with_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents of ``texts`` that hold lines of ``pairs``, with the numbers of these lines."""
+    wanted = pairs.select("place.*").union(pairs.select("other.*")).groupBy("doc_id").agg(F.collect_set("line").alias("lines")).checkpoint()
+    return texts.join(broadcast_if_few(wanted), "doc_id")
+
+
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` that may still be near by their wider sketches."""
+    found = _with_lines(pairs, texts).select("doc_id", "text", "lines").mapInArrow(
+        _sketch_rows, f"doc_id long, line int, words int, {', '.join(f'{c} long' for c in _WIDE)}")
+    found = found.select(F.struct("doc_id", "line").alias("place"), "words", *_WIDE).checkpoint()
+    other = found.select(F.col("place").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("words", *_WIDE)])
+    differ: Column = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in _WIDE), F.lit(0))
+    most = F.greatest(F.lit(1), F.floor(F.col("words") / 5))
+    return (pairs.join(found, "place").join(other, "other")
+            .where((F.abs(F.col("words") - F.col("other_words")) <= most) & (differ <= 2 * most)).select("place", "other").distinct().checkpoint())
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc_id, version, line) for the lines of ``pairs`` (place, other) that are near one of their others."""
+    pairs = _alike(pairs, texts)
+    found = (_with_lines(pairs, texts).select("doc_id", "version", "lines", F.posexplode(F.split("text", "\n")).alias("line", "text"))
              .where(F.array_contains("lines", F.col("line")))
-             .select(F.struct("doc_id", "line", "version").alias("first"), "text").dropDuplicates(["first"]).checkpoint())
-    return (close.join(found, "first").join(found.toDF("other_first", "other_text"), "other_first")
-            .select("key", "text", "other_text").mapInArrow(_verify, "key long").distinct().checkpoint())
-
-
-def _near_repeats(texts: DataFrame, classes: DataFrame, near_words: int) -> DataFrame:
-    """The keys of the lines that are near one whose first place is earlier."""
-    shared = (texts.select("text").mapInArrow(_pair_rows(near_words, _pair_counts(texts, near_words)), "part int, pairs binary, keys binary")
-              .groupBy("part").applyInArrow(_shared_pairs, "pair long, key long"))
-    lines = (shared.join(classes.select("key", "first.doc_id", "first.line", "words"), "key")
-             .select("pair", "key", F.struct("doc_id", "line").alias("place"), "words")
-             .withColumn("head", F.min(F.struct("place", "key")).over(Window.partitionBy("pair"))).checkpoint())
-    later = lines.where("place > head.place")
-    settled = _near(later.select("key", F.col("head.key").alias("other")).distinct(), classes, texts)
-    earlier = lines.select("pair", F.col("key").alias("other"), F.col("place").alias("other_place"), F.col("words").alias("other_words"))
-    left = (later.join(broadcast_if_few(settled), "key", "left_anti").join(earlier, "pair")
-            .where("place > other_place and other != head.key and abs(words - other_words) <= greatest(1, floor(words / 5))")
-            .select("key", "other").distinct())
-    return settled.union(_near(left, classes, texts))
+             .select(F.struct("doc_id", "line").alias("place"), "version", "text").distinct().checkpoint())
+    return (pairs.join(found, "place").join(found.select(F.col("place").alias("other"), F.col("text").alias("other_text")), "other")
+            .select("place.*", "version", "text", "other_text")
+            .mapInArrow(_verify, "doc_id long, line int, version long, near boolean")
+            .where("near").select("doc_id", "version", "line").distinct().checkpoint())
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared working folder and read again: Parquet takes a fraction of a checkpoint's space."""
+    path = f"{ensure_checkpoint_dir(rows.sparkSession)}/lines-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _near_repeats(texts: DataFrame, repeated: DataFrame, near_words: int) -> DataFrame:
+    """(doc_id, version, line) of the lines near an earlier one, but for some of those in ``repeated``."""
+    counts = _pair_counts(texts, near_words)
+    group_bits = max(4, int(counts.sum() // _GROUP).bit_length())
+    entries = texts.select("doc_id", "text").mapInArrow(
+        _pair_rows(near_words, counts, group_bits), f"part int, {', '.join(f'{name} binary' for name in _ENTRY)}")
+    # Where a doc_id has several texts, one line at a place may be a repeat and another one not.
+    several = texts.groupBy("doc_id").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a != b").select("doc_id").checkpoint()
+    known = broadcast_if_few(repeated.join(broadcast_if_few(several), "doc_id", "left_anti").select("doc_id", "line").checkpoint())
+    members = _stored(entries.groupBy("part").applyInArrow(_members, _MEMBERS)).withColumn("place", F.struct("doc_id", "line"))
+    later = members.where("first is not null").join(known, ["doc_id", "line"], "left_anti")
+    settled = _compared(_stored(later.select("place", F.col("first").alias("other")).distinct()), texts)
+    # Of lines with a common pair, those that aren't near the earliest one are compared with all others.
+    common = members.where("pair is not null")
+    if common.isEmpty():
+        return settled
+    done = settled.join(broadcast_if_few(several), "doc_id", "left_anti").select("doc_id", "line")
+    left = later.where("pair is not null").join(broadcast_if_few(done.distinct().checkpoint()), ["doc_id", "line"], "left_anti")
+    others = common.select("pair", F.col("place").alias("other"), F.col("sketch").alias("other_sketch"), F.col("words").alias("other_words"))
+    most = F.greatest(F.lit(1), F.floor(F.col("words") / 5))
+    rest = _stored(left.join(others, "pair").where(
+        (F.col("other") < F.col("place")) & (F.col("other") != F.col("first")) & (F.abs(F.col("words") - F.col("other_words")) <= most)
+        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 2 * most)).select("place", "other").distinct())
+    return settled.union(_compared(rest, texts))
 
 
 def repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
@@ -251,17 +354,13 @@ def repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
     an earlier such line differs in at most a fifth of its words, or in one.
     """
     texts = documents.select("doc_id", "version", "text").where("doc_id is not null")
-    lines = texts.mapInArrow(_line_rows, f"key long, check long, words int, {', '.join(f'{c} long' for c in _SKETCH)}, {_ID}")
-    classes = (lines.groupBy("key", "check").agg(
-        F.min(F.struct("doc_id", "line", "version")).alias("first"), F.count("*").alias("n"),
-        *[F.min(c).alias(c) for c in ("words", *_SKETCH)]).checkpoint())
-    places = lines.select("key", "check", "doc_id", "version", "line")
-    near = _near_repeats(texts, classes, near_words).withColumn("near", F.lit(True))
-    repeated = (classes.select("key", "check", "first", "n").join(near, "key", "left").where("n > 1 or near")
-                .select("key", "check", "first", F.coalesce("near", F.lit(False)).alias("near")).checkpoint())
-    return (places.join(broadcast_if_few(repeated), ["key", "check"])
-            .where(F.col("near") | (F.struct("doc_id", "line") > F.struct("first.doc_id", "first.line")))
-            .select("doc_id", "version", "line"))
+    lines = texts.mapInArrow(_line_rows, "key long, check long, doc_id long, version long, line int, repeated boolean")
+    # A common line comes once from each batch of documents, so no window holds all its places.
+    place = F.struct("doc_id", "line")
+    first = F.min(place).over(Window.partitionBy("key", "check"))
+    repeated = lines.withColumn("first", first).where(F.col("repeated") | (place > F.col("first"))).select(
+        "doc_id", "version", "line").checkpoint()
+    return repeated.union(_near_repeats(texts, repeated, near_words)).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
@@ -277,9 +376,9 @@ def drop_repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
     version = F.xxhash64("row.text").alias("version")
     places = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     gone = (repeated_lines(places, near_words)
-            .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
+            .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")).checkpoint())
     left = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     return (rows.select("row", F.col("row.doc_id").cast("long").alias("doc_id"), version)
-            .join(gone, ["doc_id", "version"], "left")
+            .join(broadcast_if_few(gone), ["doc_id", "version"], "left")
             .select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns]))
