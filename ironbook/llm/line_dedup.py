@@ -38,8 +38,8 @@ _FEW = 64
 _WIDE = ("s0", "s1", "s2", "s3")
 _OTHER_THAN_LINE_END = np.arange(256) == 10
 #: What is known of a line for each of its rarest pairs; the longest lines count as 65,535 words.
-_ENTRY = {"pair": np.uint32, "doc_id": np.int64, "line": np.int32, "sketch": np.uint64, "words": np.uint16}
-_MEMBERS = "pair long, doc_id long, line int, sketch long, words int, first struct<doc_id: long, line: int>"
+_ENTRY = {"pair": np.uint32, "doc_id": np.int64, "line": np.int32, "low": np.uint64, "high": np.uint64, "words": np.uint16}
+_MEMBERS = "pair long, doc_id long, line int, low long, high long, words int, first struct<doc_id: long, line: int>"
 
 
 class Lines(NamedTuple):
@@ -133,12 +133,14 @@ def _from_bytes(parts: list[bytes], kind: type) -> np.ndarray:
     return np.concatenate([np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel() for x in parts])
 
 
-def _sketches(lines: Lines) -> np.ndarray:
-    """64 bits for each line: which of 64 classes hold an odd number of its words."""
+def _sketches(lines: Lines, classes: int) -> list[np.ndarray]:
+    """Which of so many classes (a power of two) hold an odd number of a line's words, as the bits of several numbers."""
     at = np.arange(len(lines.sums) - 1)
-    bits = np.uint64(1) << (mix(lines.value(at, at + 1)) >> np.uint64(58))
-    odd = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
-    return odd[lines.ends] ^ odd[lines.starts]
+    kind = mix(lines.value(at, at + 1)) % np.uint64(classes)
+    bit = np.uint64(1) << (kind & np.uint64(63))
+    odd = [np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(kind >> np.uint64(6) == i, bit, np.uint64(0)))])
+           for i in range(classes // 64)]
+    return [x[lines.ends] ^ x[lines.starts] for x in odd]
 
 
 def _pair_rows(near_words: int, counts: np.ndarray, group_bits: int):
@@ -154,8 +156,9 @@ def _pair_rows(near_words: int, counts: np.ndarray, group_bits: int):
             line, pair = _rarest_pairs(lines, counts)
             order = np.argsort(pair)
             pair, line = pair[order], line[order]
+            low, high = _sketches(lines, 128)
             fields = {"pair": pair >> np.uint64(32 - group_bits), "doc_id": doc_id[line], "line": lines.number[line],
-                      "sketch": _sketches(lines)[line], "words": np.minimum(lines.ends - lines.starts, 65535)[line]}
+                      "low": low[line], "high": high[line], "words": np.minimum(lines.ends - lines.starts, 65535)[line]}
             fields = [fields[name].astype(kind) for name, kind in _ENTRY.items()]
             cuts = np.searchsorted(pair >> np.uint64(64 - group_bits), np.arange((1 << group_bits) + 1))
             some = np.flatnonzero(np.diff(cuts))
@@ -166,10 +169,11 @@ def _pair_rows(near_words: int, counts: np.ndarray, group_bits: int):
     return run
 
 
-def _may_be_near(words: np.ndarray, sketch: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _may_be_near(words: np.ndarray, sketch: tuple, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Whether the lines y can be within the edits that the lines x allow; an edit changes the classes of two words at most."""
     most = edits_allowed(words[x])
-    return (np.abs(words[x] - words[y]) <= most) & (np.bitwise_count(sketch[x] ^ sketch[y]) <= 2 * most)
+    differ = sum(np.bitwise_count(part[x] ^ part[y]).astype(np.int32) for part in sketch)
+    return (np.abs(words[x] - words[y]) <= most) & (differ <= 2 * most)
 
 
 def _members(part: tuple, rows: pa.Table) -> pa.Table:
@@ -179,16 +183,16 @@ def _members(part: tuple, rows: pa.Table) -> pa.Table:
     pair. Of many, each is listed with the earliest only, and the pair tells
     which others there are; those without an earlier one have none in ``first``.
     """
-    pair, doc_id, line, sketch, n_words = (_from_bytes(rows.column(name).to_pylist(), kind) for name, kind in _ENTRY.items())
+    pair, doc_id, line, low, high, n_words = (_from_bytes(rows.column(name).to_pylist(), kind) for name, kind in _ENTRY.items())
     order = np.lexsort((line, doc_id, pair))
-    pair, doc_id, line, sketch, n_words = (x[order] for x in (pair, doc_id, line, sketch, n_words))
+    pair, doc_id, line, low, high, n_words = (x[order] for x in (pair, doc_id, line, low, high, n_words))
     n_words = n_words.astype(np.int32)
     begin = np.searchsorted(pair, pair)
     rank, many = np.arange(len(pair)) - begin, np.searchsorted(pair, pair, "right") - begin > _FEW
     first, member = np.full(len(pair), -1), np.zeros(len(pair), bool)
     later, back, listed = np.flatnonzero(rank > 0), 1, []
     while len(later):
-        near = later[_may_be_near(n_words, sketch, later, later - back)]
+        near = later[_may_be_near(n_words, (low, high), later, later - back)]
         near = near[(doc_id[near] != doc_id[near - back]) | (line[near] != line[near - back])]
         some = near[~many[near]]
         listed.append((some, some - back))
@@ -202,7 +206,7 @@ def _members(part: tuple, rows: pa.Table) -> pa.Table:
     shared = np.arange(len(x)) < len(some)
     place = pa.StructArray.from_arrays([pa.array(v[y]) for v in (doc_id, line)], ["doc_id", "line"], mask=pa.array(y < 0))
     return pa.table({"pair": pa.array(pair[x].astype(np.int64) + (part[0].as_py() << 32), mask=~shared), "doc_id": doc_id[x], "line": line[x],
-                     "sketch": sketch[x].view(np.int64), "words": n_words[x], "first": place})
+                     "low": low[x].view(np.int64), "high": high[x].view(np.int64), "words": n_words[x], "first": place})
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,14 +216,10 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = batch.column("lines")
         span = int(lines.number.max(initial=0)) + 1
         asked = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy())) * span + np.minimum(wanted.flatten().to_numpy(), span - 1)
-        kind = mix(lines.value(at := np.arange(len(lines.sums) - 1), at + 1)) >> np.uint64(56)
-        bit = np.uint64(1) << (kind & np.uint64(63))
         lines = lines.take(np.flatnonzero(np.isin(lines.document * span + lines.number, asked)))
-        odd = [np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(kind >> np.uint64(6) == i, bit, np.uint64(0)))])
-               for i in range(4)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(lines.document)), pa.array(lines.number.astype(np.int32)), pa.array((lines.ends - lines.starts).astype(np.int32)),
-             *(pa.array((x[lines.ends] ^ x[lines.starts]).view(np.int64)) for x in odd)], ["doc_id", "line", "words", *_WIDE])
+             *(pa.array(x.view(np.int64)) for x in _sketches(lines, 256))], ["doc_id", "line", "words", *_WIDE])
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,11 +336,12 @@ def _near_repeats(texts: DataFrame, repeated: DataFrame, near_words: int) -> Dat
         return settled
     done = settled.join(broadcast_if_few(several), "doc_id", "left_anti").select("doc_id", "line")
     left = later.where("pair is not null").join(broadcast_if_few(done.distinct().checkpoint()), ["doc_id", "line"], "left_anti")
-    others = common.select("pair", F.col("place").alias("other"), F.col("sketch").alias("other_sketch"), F.col("words").alias("other_words"))
+    others = common.select("pair", F.col("place").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("low", "high", "words")])
+    differ: Column = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("low", "high")), F.lit(0))
     most = F.greatest(F.lit(1), F.floor(F.col("words") / 5))
     rest = _stored(left.join(others, "pair").where(
         (F.col("other") < F.col("place")) & (F.col("other") != F.col("first")) & (F.abs(F.col("words") - F.col("other_words")) <= most)
-        & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 2 * most)).select("place", "other").distinct())
+        & (differ <= 2 * most)).select("place", "other").distinct())
     return settled.union(_compared(rest, texts))
 
 
