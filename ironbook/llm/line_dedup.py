@@ -35,6 +35,7 @@ _COUNT_BITS = 18
 _GROUP = 1 << 20
 #: Up to so many lines with one pair are listed with all others at once.
 _FEW = 64
+_SKETCHED = np.uint64((1 << 32) - 1)
 _WIDE = ("s0", "s1", "s2", "s3")
 _OTHER_THAN_LINE_END = np.arange(256) == 10
 #: What is known of a line for each of its rarest pairs; the longest lines count as 65,535 words.
@@ -134,12 +135,12 @@ def _from_bytes(parts: list[bytes], kind: type) -> np.ndarray:
 
 
 def _sketches(lines: Lines, classes: int) -> list[np.ndarray]:
-    """Which of so many classes (a power of two) hold an odd number of a line's words, as the bits of several numbers."""
+    """Which of so many classes hold an odd number of a line's words, as the bits of several numbers."""
     at = np.arange(len(lines.sums) - 1)
     kind = mix(lines.value(at, at + 1)) % np.uint64(classes)
     bit = np.uint64(1) << (kind & np.uint64(63))
     odd = [np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(kind >> np.uint64(6) == i, bit, np.uint64(0)))])
-           for i in range(classes // 64)]
+           for i in range(-(-classes // 64))]
     return [x[lines.ends] ^ x[lines.starts] for x in odd]
 
 
@@ -156,7 +157,9 @@ def _pair_rows(near_words: int, counts: np.ndarray, group_bits: int):
             line, pair = _rarest_pairs(lines, counts)
             order = np.argsort(pair)
             pair, line = pair[order], line[order]
-            low, high = _sketches(lines, 128)
+            low, high = _sketches(lines, 96)
+            # The upper half of the second number tells equal lines from near ones.
+            high |= mix(lines.value(lines.starts, lines.ends)) & ~_SKETCHED
             fields = {"pair": pair >> np.uint64(32 - group_bits), "doc_id": doc_id[line], "line": lines.number[line],
                       "low": low[line], "high": high[line], "words": np.minimum(lines.ends - lines.starts, 65535)[line]}
             fields = [fields[name].astype(kind) for name, kind in _ENTRY.items()]
@@ -184,9 +187,13 @@ def _members(part: tuple, rows: pa.Table) -> pa.Table:
     which others there are; those without an earlier one have none in ``first``.
     """
     pair, doc_id, line, low, high, n_words = (_from_bytes(rows.column(name).to_pylist(), kind) for name, kind in _ENTRY.items())
-    order = np.lexsort((line, doc_id, pair))
-    pair, doc_id, line, low, high, n_words = (x[order] for x in (pair, doc_id, line, low, high, n_words))
-    n_words = n_words.astype(np.int32)
+    # Equal lines are repeats already. The earliest stands for all of them, so large groups of copies don't meet each other.
+    order = np.lexsort((line, doc_id, n_words, high, low, pair))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (n_words, high, low, pair)], axis=0)
+    order = order[new]
+    order = order[np.lexsort((line[order], doc_id[order], pair[order]))]
+    pair, doc_id, line, low, high, n_words = (x[order] for x in (pair, doc_id, line, low, high & _SKETCHED, n_words.astype(np.int32)))
     begin = np.searchsorted(pair, pair)
     rank, many = np.arange(len(pair)) - begin, np.searchsorted(pair, pair, "right") - begin > _FEW
     first, member = np.full(len(pair), -1), np.zeros(len(pair), bool)
@@ -318,22 +325,21 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _near_repeats(texts: DataFrame, repeated: DataFrame, near_words: int) -> DataFrame:
-    """(doc_id, version, line) of the lines near an earlier one, but for some of those in ``repeated``."""
+def _near_repeats(texts: DataFrame, near_words: int) -> DataFrame:
+    """(doc_id, version, line) of the lines near an earlier one that isn't equal, but for some that also equal one."""
     counts = _pair_counts(texts, near_words)
     group_bits = max(4, int(counts.sum() // _GROUP).bit_length())
     entries = texts.select("doc_id", "text").mapInArrow(
         _pair_rows(near_words, counts, group_bits), f"part int, {', '.join(f'{name} binary' for name in _ENTRY)}")
-    # Where a doc_id has several texts, one line at a place may be a repeat and another one not.
-    several = texts.groupBy("doc_id").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a != b").select("doc_id").checkpoint()
-    known = broadcast_if_few(repeated.join(broadcast_if_few(several), "doc_id", "left_anti").select("doc_id", "line").checkpoint())
     members = _stored(entries.groupBy("part").applyInArrow(_members, _MEMBERS)).withColumn("place", F.struct("doc_id", "line"))
-    later = members.where("first is not null").join(known, ["doc_id", "line"], "left_anti")
+    later = members.where("first is not null")
     settled = _compared(_stored(later.select("place", F.col("first").alias("other")).distinct()), texts)
     # Of lines with a common pair, those that aren't near the earliest one are compared with all others.
     common = members.where("pair is not null")
     if common.isEmpty():
         return settled
+    # Where a doc_id has several texts, one line at a place may be settled and another one not.
+    several = texts.groupBy("doc_id").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a != b").select("doc_id").checkpoint()
     done = settled.join(broadcast_if_few(several), "doc_id", "left_anti").select("doc_id", "line")
     left = later.where("pair is not null").join(broadcast_if_few(done.distinct().checkpoint()), ["doc_id", "line"], "left_anti")
     others = common.select("pair", F.col("place").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("low", "high", "words")])
@@ -361,7 +367,7 @@ def repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
     first = F.min(place).over(Window.partitionBy("key", "check"))
     repeated = lines.withColumn("first", first).where(F.col("repeated") | (place > F.col("first"))).select(
         "doc_id", "version", "line").checkpoint()
-    return repeated.union(_near_repeats(texts, repeated, near_words)).distinct()
+    return repeated.union(_near_repeats(texts, near_words)).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, near_words: int = 5) -> DataFrame:
