@@ -182,6 +182,36 @@ def historical_var(held: DataFrame, prices: DataFrame, *, confidence: float = 0.
     return _result(stats, held, days, "historical", confidence, lookback_days, 1)
 
 
+def portfolio_days(held: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per portfolio and quote date: value, position rows with a quote, and whether an instrument is quoted twice.
+
+    Dates don't depend on each other, so a stored result can be renewed for changed dates alone.
+    """
+    marks = held.join(instrument_days(prices), list(INSTRUMENT))
+    return marks.groupBy(*PORTFOLIO, "price_date").agg(
+        F.sum(F.col("net_volume") * F.col("mt_quote")).alias("value"),
+        F.coalesce(F.sum(F.when(F.col("n_quotes") > 0, F.col("n_positions"))), F.lit(0)).cast("bigint").alias("n_priced"),
+        F.bool_or(F.col("n_rows") >= 2).alias("doubled"))
+
+
+def historical_var_from_days(held: DataFrame, days: DataFrame, anchor: Column, *, confidence: float = 0.99,
+                             lookback_days: int = 365) -> DataFrame:
+    """The result of ``historical_var`` from ``portfolio_days``; ``anchor`` is the newest quote date of the history."""
+    days = in_window(days, anchor, lookback_days)
+    sizes = portfolios(held)
+    series = join_portfolio(days, sizes).where(F.col("n_priced") == F.col("n_positions"))
+    stats = daily_pnl(series).groupBy(*PORTFOLIO).agg(
+        F.count("pnl").alias("n_obs"), (-F.percentile("pnl", F.lit(1.0 - confidence))).alias("var"))
+    doubled = days.groupBy(*PORTFOLIO).agg(F.bool_or("doubled").alias("duplicate"))
+    out = join_portfolio(join_portfolio(sizes.select(*PORTFOLIO), stats, "left"), doubled, "left")
+    duplicate, n_obs = F.coalesce("duplicate", F.lit(False)), F.coalesce("n_obs", F.lit(0)).cast("bigint")
+    status = status_of(n_obs, duplicate)
+    return out.select(
+        F.lit("historical").alias("method"), *PORTFOLIO, F.lit(float(confidence)).alias("confidence"),
+        F.lit(int(lookback_days)).alias("lookback_days"), F.lit(1).alias("horizon_days"),
+        F.when(~duplicate, n_obs).alias("n_obs"), F.when(status == "ok", F.col("var")).alias("var"), status.alias("status"))
+
+
 def historical_var_pct(held: DataFrame, prices: DataFrame, *, confidence: float = 0.99,
                        lookback_days: int = 365) -> DataFrame:
     """VaR from the quantile of percentage returns, scaled by the latest absolute value."""

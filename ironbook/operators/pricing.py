@@ -55,7 +55,12 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 
 def mark_to_market(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Every position with its instrument's latest quote, signed value and gross value."""
-    latest = latest_prices(prices).select(*INSTRUMENT, "mt_quote", F.col("latest_date").alias("price_date"))
+    return mark_at(positions, latest_prices(prices))
+
+
+def mark_at(positions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every position marked at the quotes of a table like that of ``latest_prices``."""
+    latest = latest.select(*INSTRUMENT, "mt_quote", F.col("latest_date").alias("price_date"))
     marked = join_instruments(positions, latest)
     return marked.select(
         *CLEAN_POSITION_COLUMNS, "mt_quote", "price_date",
