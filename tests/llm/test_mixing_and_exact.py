@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ironbook.llm import exact_dedup, source_mixing
 from ironbook.session import ensure_checkpoint_dir
@@ -81,6 +82,15 @@ def test_exact_groups(spark, monkeypatch, capacity):
             assert got[i].text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("capacity", [1, 50_000])
+def test_texts_that_share_a_key_stay_apart(spark, monkeypatch, capacity):
+    monkeypatch.setattr(exact_dedup, "CAPACITY", capacity)
+    monkeypatch.setattr(exact_dedup, "text_key", lambda text: F.shiftleft(F.length(text).cast("long"), 58))
+    rows = [(1, "one"), (2, "two"), (3, "one"), (4, "four"), (5, "two"), (6, "one"), (7, None), (8, "six")]
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in mark(documents(spark, rows), spark).collect()}
+    assert got == {1: (1, 3), 2: (2, 2), 3: (1, 3), 4: (4, 1), 5: (2, 2), 6: (1, 3), 7: (7, 1), 8: (8, 1)}
+
+
 def test_directory_splits_only_full_buckets(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "CAPACITY", 10)
     # Nine keys that start with bit 0, and forty that start with bit 1.
