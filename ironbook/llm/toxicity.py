@@ -98,7 +98,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 9000, min_share
     """Learn from ``labels`` (doc_id, toxic) and the texts of ``documents`` (doc_id, text).
 
     At most ``max_rows`` labels are used, picked by a hash of doc_id, so the
-    training data has a fixed bound at any corpus size. Features in fewer than
+    training data has a fixed bound at any corpus size; of documents that repeat
+    a doc_id, the first text by code point is taken. Features in fewer than
     three of these texts, or in less than ``min_share`` of them, are left out.
     Two models of half the rows each score the other half, which calibrates
     the probabilities of the model of all rows. Labels or ids that are null,
@@ -107,7 +108,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 9000, min_share
     """
     picked = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
-    rows = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
+    rows = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
             .mapInArrow(_feature_rows, "toxic int, features binary").toArrow())
     # The order of learning follows the rows' content, not the order in which tasks end.
     rows = sorted(zip(rows.column("features").to_pylist(), rows.column("toxic").to_pylist()),

@@ -1,5 +1,8 @@
+import math
 import random
 
+import numpy as np
+
 from ironbook.llm import quality, toxicity
 from tests.llm.corpus import documents, odd_documents, sentence
 
@@ -33,10 +36,35 @@ def test_toxicity_on_texts_that_it_has_not_seen(spark):
     left = toxicity.reject(docs, model)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {i for i, s in scores.items() if s < 0.7}
-    again = toxicity.fit(docs.repartition(7), table.where("doc_id < 600"))
+    again = toxicity.fit(docs.union(docs.where("doc_id < 9")).repartition(7), table.where("doc_id < 600"))
     assert again.bias == model.bias and (again.weights == model.weights).all()
 
 
+def test_learner_equals_plain_ftrl():
+    rng = random.Random(4)
+    rows = [np.array([0, *rng.sample(range(1, 30), 6)]) for _ in range(200)]
+    target = np.array([float(3 in x or 7 in x) for x in rows])
+    alpha, beta, l1, l2 = 0.5, 1.0, 2.0, 0.1
+    z, n = [0.0] * 30, [0.0] * 30
+
+    def weight(i):
+        limit = l1 if i else 0.0
+        if abs(z[i]) <= limit:
+            return 0.0
+        return -(z[i] - math.copysign(limit, z[i])) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    for _ in range(2):
+        for x, y in zip(rows, target):
+            w = {i: weight(i) for i in x}
+            g = 1 / (1 + math.exp(-sum(w.values()))) - y
+            for i in x:
+                z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / alpha * w[i]
+                n[i] += g * g
+    learned = toxicity.Ftrl(alpha, beta, l1, l2, epochs=2).learn(rows, target, 30)
+    assert np.allclose(learned, [weight(i) for i in range(30)])
+    assert set(np.argsort(-learned)[:2]) == {3, 7} and (learned == 0).any()
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(1, None), (None, 1), (5, 1), (6, 0), (999, 1)], "doc_id long, toxic int")
