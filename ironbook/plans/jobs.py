@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironbook.operators import cleaning, historical, parametric, portfolio, position_history, pricing, quality, scenarios
+from ironbook.operators import book_changes, cleaning, historical, parametric, portfolio, position_history, pricing, quality, scenarios
 from ironbook.operators.portfolio import DEFAULT_LEVELS, EVERY_TEXT_LEVEL, TOTAL
 from ironbook.plans import analysis, requests
 from ironbook.session import materialize, output_dir
@@ -322,6 +322,16 @@ def var_change_explain(spark: SparkSession, base_dir: str) -> DataFrame:
     return position_history.var_change_explain(*dated_inputs(spark, base_dir))
 
 
+def position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each book traded from one of its daily files to the next."""
+    return book_changes.position_changes(read_raw_position_history(spark, base_dir))
+
+
+def book_pnl_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each portfolio gained or lost day by day while its holdings changed."""
+    return book_changes.book_pnl_history(*dated_inputs(spark, base_dir))
+
+
 # Parametric -----------------------------------------------------------------------------------
 
 def parametric_var_by_level(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
