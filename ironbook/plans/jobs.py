@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironbook.operators import book_changes, cleaning, historical, parametric, portfolio, position_history, pricing, quality, scenarios
+from ironbook.operators import book_changes, cleaning, hedging, historical, parametric, portfolio, position_history, pricing, quality, scenarios
 from ironbook.operators.portfolio import DEFAULT_LEVELS, EVERY_TEXT_LEVEL, TOTAL
 from ironbook.plans import analysis, requests
 from ironbook.session import materialize, output_dir
@@ -322,6 +322,13 @@ def var_change_explain(spark: SparkSession, base_dir: str) -> DataFrame:
     return position_history.var_change_explain(*dated_inputs(spark, base_dir))
 
 
+def hedge_proposals(spark: SparkSession, base_dir: str, levels: Sequence[str] = DEFAULT_LEVELS,
+                    lookback_days: int = 365) -> DataFrame:
+    """The trade in each quoted instrument that would steady a portfolio's daily P&L most."""
+    pnl = materialize(daily_pnl_by_level(spark, base_dir, levels, lookback_days))
+    return hedging.hedge_proposals(pnl, materialize(quotes(spark, base_dir)))
+
+
 def position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each book traded from one of its daily files to the next."""
     return book_changes.position_changes(read_raw_position_history(spark, base_dir))
